@@ -98,7 +98,7 @@ class ValuePositions:
         """
         column = column or self.column
         per_value = self.table.select(F.col("value").alias(column), *[e.alias(k) for k, e in outputs.items()])
-        return df.join(per_value, column, "left")
+        return df.join(per_value, column, "left").select(*df.columns, *outputs)
 
     # -- quantiles --
 
@@ -168,12 +168,14 @@ def approx_average_rank(
     """
     accuracy = max(1, int(round(1.0 / relative_error)))
     probs = F.array(*[F.lit(i / splits) for i in range(1, splits)])
-    edges = df.agg(F.percentile_approx(column, probs, accuracy)).scalar()
-    n = df.agg(F.count(column)).scalar()
-    v = F.col(column)
+    # The sketch result is splits - 1 numbers whatever the data size; it becomes a literal.
+    summary = df.agg(F.percentile_approx(column, probs, accuracy).alias("edges"), F.count(column).alias("n")).first()
+    n = int(summary["n"] or 0)
+    edges = F.array(*[F.lit(float(e)) for e in (summary["edges"] or [])])
+    v = F.col(column).cast("double")
     below = F.size(F.filter(edges, lambda e: e < v))
     at_or_below = F.size(F.filter(edges, lambda e: e <= v))
-    step = n / F.lit(float(splits))
+    step = F.lit(n / float(splits))
     asc = (below + at_or_below) / F.lit(2.0) * step + F.lit(0.5)
-    asc = F.least(F.greatest(asc, F.lit(1.0)), n.cast("double"))
-    return asc if ascending else (n + F.lit(1)) - asc
+    asc = F.least(F.greatest(asc, F.lit(1.0)), F.lit(float(max(n, 1))))
+    return asc if ascending else F.lit(float(n + 1)) - asc
