@@ -27,7 +27,7 @@ def _plain(c: Column) -> Column:
     """A double as a plain decimal with up to 10 places and no trailing zeros."""
     text = F.format_string("%.10f", c)
     text = F.regexp_replace(text, "0+$", "")
-    return F.regexp_replace(text, r"\.$", "")
+    return F.when(c.isNotNull(), F.regexp_replace(text, r"\.$", ""))
 
 
 def csv_text_columns(df: DataFrame) -> DataFrame:
