@@ -126,10 +126,16 @@ def product_rules(rows: DataFrame) -> RuleSet:
     )
 
 
-def order_rules(rows: DataFrame) -> RuleSet:
-    """Orders: default ids and text, mean amount in cents, strict dates, payment and delivery text."""
+def order_rules(rows: DataFrame, mean_value: Column | None = None) -> RuleSet:
+    """Orders: default ids and text, mean amount in cents, strict dates, payment and delivery text.
+
+    ``mean_value`` replaces the mean of ``rows`` when the statistic is kept elsewhere,
+    as in the order stream, where it covers every row received so far.
+    """
     order_time = parse_order_time("order_date")
-    value = round_places(F.coalesce(_number("order_value"), column_mean(rows, "order_value")), 2)
+    if mean_value is None:
+        mean_value = column_mean(rows, "order_value")
+    value = round_places(F.coalesce(_number("order_value"), mean_value), 2)
     return RuleSet(
         rows=rows,
         cleaned={

@@ -78,11 +78,10 @@ def customer_order_facts(orders: DataFrame) -> DataFrame:
     ).orderBy("customer_id")
 
 
-def _rfm_base(orders: DataFrame) -> DataFrame:
+def _rfm_base(facts: DataFrame) -> DataFrame:
     """Checkpointed per-customer Recency, Frequency and Monetary, read by several rankings."""
-    facts = with_recency(customer_facts(orders))
     return reliable_checkpoint(
-        facts.select(
+        with_recency(facts).select(
             "customer_id",
             F.col("recency_days").alias("Recency"),
             F.col("orders").alias("Frequency"),
@@ -91,14 +90,9 @@ def _rfm_base(orders: DataFrame) -> DataFrame:
     )
 
 
-def rfm_segmentation(orders: DataFrame, vip_first: bool = False) -> DataFrame:
-    """Per ordering customer: Recency, Frequency, Monetary, Segment and RFM_Score.
-
-    RFM_Score is the descending rank of Recency plus the ascending ranks of Frequency
-    and Monetary, ties sharing the mean of their positions; the scores add up to
-    3n(n+1)/2. Ranks come from ``ValuePositions``, so no step runs in one task.
-    """
-    base = _rfm_base(orders)
+def rfm_from_facts(facts: DataFrame, vip_first: bool = False) -> DataFrame:
+    """The segmentation from per-customer facts (``customer_id``, ``last_order``, ``orders``, ``cents``)."""
+    base = _rfm_base(facts)
     rec = ValuePositions(base, "Recency")
     freq = ValuePositions(base, "Frequency")
     mon = ValuePositions(base, "Monetary")
@@ -116,6 +110,16 @@ def rfm_segmentation(orders: DataFrame, vip_first: bool = False) -> DataFrame:
     ).orderBy("customer_id")
 
 
+def rfm_segmentation(orders: DataFrame, vip_first: bool = False) -> DataFrame:
+    """Per ordering customer: Recency, Frequency, Monetary, Segment and RFM_Score.
+
+    RFM_Score is the descending rank of Recency plus the ascending ranks of Frequency
+    and Monetary, ties sharing the mean of their positions; the scores add up to
+    3n(n+1)/2. Ranks come from ``ValuePositions``, so no step runs in one task.
+    """
+    return rfm_from_facts(customer_facts(orders), vip_first)
+
+
 def approx_rfm_score(orders: DataFrame, relative_error: float = 0.0005) -> DataFrame:
     """The segmentation with RFM_Score from sketch-based ranks (one pass, no checkpoint).
 
@@ -171,9 +175,8 @@ def monetary_rank(orders: DataFrame) -> DataFrame:
     return positions.attach(spend, monetary_rank=positions.average_rank()).orderBy("customer_id")
 
 
-def top_categories(orders: DataFrame) -> DataFrame:
-    """Revenue per product category with its share of the total, largest first; no limit."""
-    per_category = orders.groupBy("product_category").agg(F.sum(to_cents("order_value")).alias("cents"))
+def category_shares(per_category: DataFrame) -> DataFrame:
+    """Revenue and share of total from per-category cents, largest first."""
     total = cents_to_amount(per_category.agg(F.sum("cents")).scalar())
     value = cents_to_amount("cents")
     return per_category.select(
@@ -183,6 +186,13 @@ def top_categories(orders: DataFrame) -> DataFrame:
     ).orderBy(F.desc("order_value"), "product_category")
 
 
+def top_categories(orders: DataFrame) -> DataFrame:
+    """Revenue per product category with its share of the total, largest first; no limit."""
+    return category_shares(
+        orders.groupBy("product_category").agg(F.sum(to_cents("order_value")).alias("cents"))
+    )
+
+
 def shopper_spend(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every cleaned customer row with its id's full spend (0 without orders)."""
     return shopper_cents(customers, orders).select(
@@ -324,9 +334,9 @@ def approx_ltv_tiers(orders: DataFrame, relative_error: float = 0.001) -> DataFr
     ).orderBy("customer_id")
 
 
-def churn_status(orders: DataFrame) -> DataFrame:
-    """Per ordering customer: last order, whole days since it, Active or Inactive."""
-    facts = with_recency(customer_facts(orders))
+def churn_from_facts(facts: DataFrame) -> DataFrame:
+    """Churn status from per-customer facts (``customer_id``, ``last_order``)."""
+    facts = with_recency(facts)
     return facts.select(
         "customer_id",
         F.col("last_order").alias("order_date"),
@@ -335,6 +345,11 @@ def churn_status(orders: DataFrame) -> DataFrame:
     ).orderBy("customer_id")
 
 
+def churn_status(orders: DataFrame) -> DataFrame:
+    """Per ordering customer: last order, whole days since it, Active or Inactive."""
+    return churn_from_facts(customer_facts(orders))
+
+
 def rating_review_counts(reviews: DataFrame) -> DataFrame:
     """Per rating: cleaned reviews and distinct reviewers, with no join to orders."""
     return (
