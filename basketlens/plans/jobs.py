@@ -17,22 +17,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.operators.dedup import distinct_rows
+from basketlens.operators.facts import customer_facts
 from basketlens.plans import cleaning, reports
 from basketlens.sinks.csv import export_csv, read_csv_text
 from basketlens.sinks.tables import multiset_fingerprint, save_table
 from basketlens.sources.tables import require_columns
 
-# The eight reports in the order the reporting job writes them, with the cleaned
-# tables each reads.
+# The eight reports in the order the reporting job writes them. Each builder reads the
+# cached cleaned tables and the shared per-customer facts ("facts").
 REPORTS: list[tuple[str, Callable[[dict[str, DataFrame]], DataFrame]]] = [
-    ("01_customer_segmentation", lambda t: reports.rfm_segmentation(t["orders"])),
+    ("01_customer_segmentation", lambda t: reports.rfm_from_facts(t["facts"])),
     ("02_top_categories", lambda t: reports.top_categories(t["orders"])),
     ("03_customer_demographics_detailed", lambda t: reports.demographics_detailed(t["customers"], t["orders"])),
     ("03_customer_demographics_summary", lambda t: reports.demographics_summary(t["customers"], t["orders"])),
     ("04_customer_loyalty", lambda t: reports.loyalty_levels(t["customers"], t["orders"])),
     ("05_review_rating_insights", lambda t: reports.rating_insights(t["reviews"], t["orders"], t["customers"])),
-    ("06_customer_ltv", lambda t: reports.customer_ltv(t["orders"])),
-    ("07_churn_analysis", lambda t: reports.churn_status(t["orders"])),
+    ("06_customer_ltv", lambda t: reports.ltv_from_facts(t["facts"])),
+    ("07_churn_analysis", lambda t: reports.churn_from_facts(t["facts"])),
 ]
 
 _SIZE_SCHEMA = T.StructType(
@@ -104,7 +105,10 @@ def save_dataset(spark: SparkSession, tables: dict[str, DataFrame], root: str) -
 
 
 def _cache_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in tables.items()}
+    """Cache the cleaned tables and the per-customer order facts the reports share."""
+    cached = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in tables.items()}
+    cached["facts"] = customer_facts(cached["orders"]).persist(StorageLevel.MEMORY_AND_DISK)
+    return cached
 
 
 def _write_report(spark: SparkSession, name: str, df: DataFrame, out_dir: str) -> int:

@@ -302,10 +302,10 @@ def rating_insights(reviews: DataFrame, orders: DataFrame, customers: DataFrame)
     ).orderBy("rating")
 
 
-def customer_ltv(orders: DataFrame) -> DataFrame:
-    """Per ordering customer: past spend, order count, CLV_Score (= spend) and its third."""
+def ltv_from_facts(facts: DataFrame) -> DataFrame:
+    """Lifetime value tiers from per-customer facts (``customer_id``, ``orders``, ``cents``)."""
     base = reliable_checkpoint(
-        customer_facts(orders).select(
+        facts.select(
             "customer_id",
             cents_to_amount("cents").alias("order_value"),
             F.col("orders").alias("Frequency"),
@@ -319,6 +319,11 @@ def customer_ltv(orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_ltv(orders: DataFrame) -> DataFrame:
+    """Per ordering customer: past spend, order count, CLV_Score (= spend) and its third."""
+    return ltv_from_facts(customer_facts(orders))
+
+
 def approx_ltv_tiers(orders: DataFrame, relative_error: float = 0.001) -> DataFrame:
     """customer_ltv with tier edges from a quantile sketch; exact except near the edges."""
     base = customer_facts(orders).select(
