@@ -21,13 +21,16 @@ def column_mean(df: DataFrame, column: str) -> Column:
 
 
 def column_median(df: DataFrame, column: str) -> Column:
-    """Scalar column: the exact median (mean of the two middle values for even counts).
+    """The exact median (mean of the two middle values for even counts) as a literal.
 
     Computed from distinct values and their counts (``ValuePositions``), so neither
-    rows nor distinct values are gathered in one task.
+    rows nor distinct values are gathered in one task. Only the one resulting number
+    comes back to the driver; using it as a literal keeps later plans free of a
+    subquery that several expressions would otherwise repeat.
     """
     values = df.select(nan_to_null(F.col(column)).alias(column))
-    return ValuePositions(values, column).quantile(0.5).scalar()
+    median = ValuePositions(values, column).quantile(0.5).first()[0]
+    return F.lit(median).cast("double")
 
 
 def fill_with(column: str | Column, value: Column | object) -> Column:

@@ -20,8 +20,8 @@ EXPORT_NAMES = {"customers": "shoppers", "products": "products", "orders": "purc
 
 
 def output_root(spark: SparkSession) -> str:
-    """Where folder-level jobs write: ``basketlens.output.dir``, else under the warehouse."""
-    configured = spark.conf.get("basketlens.output.dir", None)
+    """Where folder-level jobs write: ``spark.basketlens.output.dir``, else under the warehouse."""
+    configured = spark.conf.get("spark.basketlens.output.dir", None)
     if configured:
         return configured.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/basketlens"
