@@ -153,8 +153,9 @@ def impute_median_age(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_rating_range(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder, "reviews")
-    rating = fx.nan_to_null("rating")
-    return raw.where(rating.between(1.0, 5.0))
+    rating = F.col("rating")
+    # Plain comparisons reach the Parquet scan; the NaN check stays as a row filter.
+    return raw.where((rating >= 1.0) & (rating <= 5.0) & ~F.isnan(rating))
 
 
 def parse_order_dates(spark: SparkSession, folder: str) -> DataFrame:
