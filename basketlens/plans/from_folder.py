@@ -358,3 +358,14 @@ def workbooks_to_reports(spark: SparkSession, folder: str) -> DataFrame:
     from basketlens.plans import ingest
 
     return ingest.workbooks_to_reports(spark, _workbook_files(spark, folder), f"{output_root(spark)}/from_workbooks")
+
+
+# -- further reports --
+
+
+def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_category_revenue(_clean(spark, folder, "orders"))
+
+
+def payment_delivery_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.payment_delivery_mix(_clean(spark, folder, "orders"))

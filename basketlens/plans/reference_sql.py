@@ -336,3 +336,22 @@ SELECT order_id, count(*) AS versions, min(loaded_at) AS first_loaded, max(loade
 FROM (SELECT DISTINCT * FROM purchases) WHERE order_id IS NOT NULL
 GROUP BY order_id HAVING count(*) >= 2
 """
+
+MONTHLY_CATEGORY_REVENUE = f"""
+WITH m AS (SELECT product_category, CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS orders,
+                  sum({_cents('order_value')}) AS cents
+           FROM ({CLEAN_ORDERS}) GROUP BY ALL)
+SELECT m.product_category, m.month, m.orders, {_amount('m.cents')} AS order_value,
+       {_amount('p.cents')} AS previous_value,
+       CASE WHEN p.cents IS NULL OR p.cents = 0 THEN NULL
+            ELSE {_round(f"({_amount('m.cents')} - {_amount('p.cents')}) / {_amount('p.cents')} * 100", 2)} END AS change_pct
+FROM m LEFT JOIN m p ON p.product_category = m.product_category AND p.month = m.month - INTERVAL 1 MONTH
+"""
+
+PAYMENT_DELIVERY_MIX = f"""
+WITH x AS (SELECT payment_method, delivered, count(*) AS orders, sum({_cents('order_value')}) AS cents
+           FROM ({CLEAN_ORDERS}) GROUP BY ALL)
+SELECT payment_method, delivered, orders, {_amount('cents')} AS order_value,
+       {_round('CAST(orders AS DOUBLE) / (SELECT sum(orders) FROM x) * 100', 2)} AS Percent_of_Orders
+FROM x
+"""

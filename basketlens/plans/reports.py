@@ -431,3 +431,51 @@ def conflicting_order_ids(raw_orders: DataFrame) -> DataFrame:
         .where(F.col("versions") >= 2)
         .orderBy("order_id")
     )
+
+
+def monthly_category_revenue(orders: DataFrame) -> DataFrame:
+    """Revenue and orders per category and calendar month, with the change from the month before.
+
+    ``previous_value`` is the category's revenue in the preceding calendar month
+    (null when it had no orders then); ``change_pct`` is the change in percent,
+    rounded to 2 places, null without a previous month or when that month's revenue
+    is 0. The per-month table is small, so joining it to itself shifted by a month
+    costs one shuffle of aggregates, never of orders.
+    """
+    monthly = orders.groupBy(
+        "product_category", F.trunc("order_date", "month").alias("month")
+    ).agg(F.sum(to_cents("order_value")).alias("cents"), F.count(F.lit(1)).alias("orders"))
+    previous = monthly.select(
+        "product_category",
+        F.add_months("month", 1).alias("month"),
+        F.col("cents").alias("previous_cents"),
+    )
+    value = cents_to_amount("cents")
+    prev = cents_to_amount("previous_cents")
+    return (
+        monthly.join(previous, ["product_category", "month"], "left")
+        .select(
+            "product_category",
+            "month",
+            "orders",
+            value.alias("order_value"),
+            prev.alias("previous_value"),
+            round_places(F.try_divide(value - prev, prev) * F.lit(100.0), 2).alias("change_pct"),
+        )
+        .orderBy("product_category", "month")
+    )
+
+
+def payment_delivery_mix(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per normalised payment method and delivery status, with order shares."""
+    mix = orders.groupBy("payment_method", "delivered").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(to_cents("order_value")).alias("cents")
+    )
+    total = mix.agg(F.sum("orders")).scalar()
+    return mix.select(
+        "payment_method",
+        "delivered",
+        "orders",
+        cents_to_amount("cents").alias("order_value"),
+        _share(F.col("orders").cast("double"), total.cast("double")).alias("Percent_of_Orders"),
+    ).orderBy(F.desc("orders"), "payment_method", "delivered")

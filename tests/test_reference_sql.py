@@ -55,6 +55,8 @@ CASES = {
     "unknown_customer_orders": sql.UNKNOWN_CUSTOMER_ORDERS,
     "customer_summary": sql.CUSTOMER_SUMMARY,
     "conflicting_order_ids": sql.CONFLICTING_ORDER_IDS,
+    "monthly_category_revenue": sql.MONTHLY_CATEGORY_REVENUE,
+    "payment_delivery_mix": sql.PAYMENT_DELIVERY_MIX,
 }
 
 
