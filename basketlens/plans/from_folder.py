@@ -39,34 +39,42 @@ def _clean(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated, cleaned customer rows: defaults, median age, 0 < age <= 120, gender labels."""
     return cleaning.clean_customers(_raw(spark, folder, "customers"))
 
 
 def clean_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated, cleaned product rows: defaults, mean price in cents, whole stock, no negatives."""
     return cleaning.clean_products(_raw(spark, folder, "products"))
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated, cleaned order rows: defaults, mean amounts, strict dates, payment and delivery text."""
     return cleaning.clean_orders(_raw(spark, folder, "orders"))
 
 
 def clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated, cleaned review rows: defaults, mean rating to one place, ratings 1 to 5, stripped text."""
     return cleaning.clean_reviews(_raw(spark, folder, "reviews"))
 
 
 def rejected_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated customer rows cleaning drops (impossible age), with raw values and the failing age."""
     return cleaning.rejected_customers(_raw(spark, folder, "customers"))
 
 
 def rejected_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated product rows cleaning drops, with raw values and the reason."""
     return cleaning.rejected_products(_raw(spark, folder, "products"))
 
 
 def rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated order rows cleaning drops (missing or invalid date), with raw values."""
     return cleaning.rejected_orders(_raw(spark, folder, "orders"))
 
 
 def rejected_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated review rows cleaning drops (rating outside 1 to 5), with raw values and the rounded rating."""
     return cleaning.rejected_reviews(_raw(spark, folder, "reviews"))
 
 
@@ -97,11 +105,13 @@ def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw customer row's gender next to its normalised label."""
     raw = _raw(spark, folder, "customers")
     return raw.select("customer_id", F.col("gender").alias("gender_raw"), fx.normalize_gender("gender").alias("gender"))
 
 
 def normalize_delivered(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw order row's delivery flag next to its normalised text."""
     raw = _raw(spark, folder, "orders")
     return raw.select(
         "order_id", "loaded_at", F.col("delivered").alias("delivered_raw"),
@@ -110,6 +120,7 @@ def normalize_delivered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_payment_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw order row's payment method next to its stripped, title-cased text."""
     raw = _raw(spark, folder, "orders")
     return raw.select(
         "order_id", "loaded_at", F.col("payment_method").alias("payment_raw"),
@@ -118,17 +129,20 @@ def normalize_payment_method(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strip_review_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw review with missing text defaulted and outer white space removed."""
     raw = _raw(spark, folder, "reviews")
     text = fx.strip_space(F.coalesce(F.col("review_text"), F.lit("No review text")))
     return raw.select("review_id", "created_at", text.alias("review_text"))
 
 
 def round_money(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw order amount next to its value rounded to cents the way the reports round."""
     raw = _raw(spark, folder, "orders").where(F.col("order_value").isNotNull())
     return raw.select("order_id", "loaded_at", "order_value", fx.round_places("order_value", 2).alias("order_value_2"))
 
 
 def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw customer rows with missing ids, genders and cities replaced by their defaults."""
     raw = _raw(spark, folder, "customers")
     filled = {
         "customer_id": F.coalesce(F.col("customer_id"), F.lit(0).cast("long")),
@@ -139,6 +153,7 @@ def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impute_mean_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order amounts with missing ones replaced by the mean of the known ones."""
     raw = _raw(spark, folder, "orders")
     mean = impute.column_mean(raw, "order_value")
     return raw.select("order_id", "customer_id", "loaded_at",
@@ -146,12 +161,14 @@ def impute_mean_order_value(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impute_median_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw customer ages with missing ones replaced by the exact median of the known ones."""
     raw = _raw(spark, folder, "customers")
     median = impute.column_median(raw, "age")
     return raw.select("customer_id", "signup_at", impute.fill_with(fx.nan_to_null("age"), median).alias("age"))
 
 
 def filter_rating_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw reviews whose rating lies between 1 and 5 inclusive, unrounded."""
     raw = _raw(spark, folder, "reviews")
     rating = F.col("rating")
     # Plain comparisons reach the Parquet scan; the NaN check stays as a row filter.
@@ -159,12 +176,14 @@ def filter_rating_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_order_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order rows with a valid date or date-time, and the parsed time."""
     raw = _raw(spark, folder, "orders")
     parsed = raw.select("order_id", "loaded_at", "order_date", fx.parse_order_time("order_date").alias("order_time"))
     return parsed.where(F.col("order_time").isNotNull())
 
 
 def age_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cleaned customer row with its age band."""
     return reports.age_groups(_clean(spark, folder, "customers"))
 
 
@@ -172,90 +191,111 @@ def age_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 01: recency, frequency, spend, segment and rank-sum score per ordering customer."""
     return reports.rfm_segmentation(_clean(spark, folder, "orders"))
 
 
 def rfm_segmentation_vip_first(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 01 with the VIP rule applied first, so qualifying big spenders show as VIP."""
     return reports.rfm_segmentation(_clean(spark, folder, "orders"), vip_first=True)
 
 
 def approx_rfm_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 01 with the score built from sketch-based ranks (bounded error, one pass)."""
     return reports.approx_rfm_score(_clean(spark, folder, "orders"))
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 02: revenue per category and its share of the total."""
     return reports.top_categories(_clean(spark, folder, "orders"))
 
 
 def demographics_detailed(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 03: spend on the full age band x gender x city grid."""
     return reports.demographics_detailed(_clean(spark, folder, "customers"), _clean(spark, folder, "orders"))
 
 
 def demographics_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 03 summary: spend per age band and its share."""
     return reports.demographics_summary(_clean(spark, folder, "customers"), _clean(spark, folder, "orders"))
 
 
 def loyalty_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 04: mean spend per loyalty score and its third."""
     return reports.loyalty_levels(_clean(spark, folder, "customers"), _clean(spark, folder, "orders"))
 
 
 def rating_insights(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 05: mean order value and review-order pairs per rating."""
     return reports.rating_insights(
         _clean(spark, folder, "reviews"), _clean(spark, folder, "orders"), _clean(spark, folder, "customers")
     )
 
 
 def customer_ltv(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 06: past spend, order count and spend third per ordering customer."""
     return reports.customer_ltv(_clean(spark, folder, "orders"))
 
 
 def approx_ltv_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 06 with thirds split at sketch quantiles (exact away from the edges)."""
     return reports.approx_ltv_tiers(_clean(spark, folder, "orders"))
 
 
 def churn_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 07: last order, days since, Active or Inactive per ordering customer."""
     return reports.churn_status(_clean(spark, folder, "orders"))
 
 
 def customer_order_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last order, order count, spend and recency per ordering customer."""
     return reports.customer_order_facts(_clean(spark, folder, "orders"))
 
 
 def vip_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of ordering customers and the exact 75th percentile of their spend."""
     return reports.vip_threshold(_clean(spark, folder, "orders"))
 
 
 def approx_vip_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of ordering customers and a sketch estimate of the 75th percentile of spend."""
     return reports.approx_vip_threshold(_clean(spark, folder, "orders"))
 
 
 def monetary_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ordering customer's spend and its tie-averaged ascending rank."""
     return reports.monetary_rank(_clean(spark, folder, "orders"))
 
 
 def shopper_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cleaned customer row with its id's total spend (0 without orders)."""
     return reports.shopper_spend(_clean(spark, folder, "customers"), _clean(spark, folder, "orders"))
 
 
 def review_order_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer with reviews and orders: both counts and their product."""
     return reports.review_order_pairs(_clean(spark, folder, "reviews"), _clean(spark, folder, "orders"))
 
 
 def rating_review_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rating: cleaned reviews and distinct reviewers."""
     return reports.rating_review_counts(_clean(spark, folder, "reviews"))
 
 
 def unknown_customer_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order customer ids with no cleaned customer row: order count and value."""
     return reports.unknown_customer_orders(_clean(spark, folder, "orders"), _clean(spark, folder, "customers"))
 
 
 def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per known customer: order facts, segment, churn status and review activity."""
     return reports.customer_summary(
         _clean(spark, folder, "customers"), _clean(spark, folder, "orders"), _clean(spark, folder, "reviews")
     )
 
 
 def conflicting_order_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids sent more than once with differing contents: versions and load times."""
     return reports.conflicting_order_ids(_raw(spark, folder, "orders"))
 
 
@@ -323,24 +363,28 @@ def _workbook_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the export workbooks, write one table per sheet name, and list sheet sizes."""
     from basketlens.plans import ingest
 
     return ingest.ingest_workbooks(spark, _workbook_files(spark, folder), f"{output_root(spark)}/ingested")
 
 
 def ingest_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Export files that do not open as workbooks, with the reason."""
     from basketlens.sources import workbooks as wb
 
     return wb.workbook_errors(wb.decode_workbooks(_workbook_files(spark, folder)))
 
 
 def list_workbook_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheet names of every readable export file, in workbook order."""
     from basketlens.sources import workbooks as wb
 
     return wb.workbook_sheets(wb.decode_workbooks(_workbook_files(spark, folder))).orderBy("file_name", "position")
 
 
 def workbook_orders_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data row of every readable file's orders sheet, typed, with file and row number."""
     from basketlens.schemas import REQUIRED_COLUMNS
     from basketlens.sources import workbooks as wb
 
@@ -349,12 +393,14 @@ def workbook_orders_sheet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_and_inspect(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the export workbooks, clean every table by name, and report cleaned sizes."""
     from basketlens.plans import ingest
 
     return ingest.clean_and_inspect(spark, _workbook_files(spark, folder))
 
 
 def workbooks_to_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the export workbooks, clean and save the four tables, and write the eight reports."""
     from basketlens.plans import ingest
 
     return ingest.workbooks_to_reports(spark, _workbook_files(spark, folder), f"{output_root(spark)}/from_workbooks")
@@ -364,8 +410,10 @@ def workbooks_to_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and orders per category and month, with the change from the month before."""
     return reports.monthly_category_revenue(_clean(spark, folder, "orders"))
 
 
 def payment_delivery_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue and order share per payment method and delivery status."""
     return reports.payment_delivery_mix(_clean(spark, folder, "orders"))
