@@ -25,7 +25,7 @@ def column_median(df: DataFrame, column: str) -> Column:
 
     Computed from distinct values and their counts (``ValuePositions``), so neither
     rows nor distinct values are gathered in one task. Only the one resulting number
-    comes back to the driver; using it as a literal keeps later plans free of a
+    comes back to the Spark driver; using it as a literal keeps later plans free of a
     subquery that several expressions would otherwise repeat.
     """
     values = df.select(nan_to_null(F.col(column)).alias(column))
