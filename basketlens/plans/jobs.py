@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -104,9 +105,15 @@ def save_dataset(spark: SparkSession, tables: dict[str, DataFrame], root: str) -
 
 
 def _cache_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Cache the cleaned tables and the per-customer order facts the reports share."""
+    """Cache the cleaned tables and the per-customer order facts the reports share.
+
+    The caches are filled here, one table at a time, so reports written in parallel
+    afterwards all read them instead of each cleaning the same input.
+    """
     cached = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in tables.items()}
     cached["facts"] = customer_facts(cached["orders"]).persist(StorageLevel.MEMORY_AND_DISK)
+    for df in cached.values():
+        df.count()
     return cached
 
 
@@ -116,19 +123,38 @@ def _write_report(spark: SparkSession, name: str, df: DataFrame, out_dir: str) -
     return read_csv_text(spark, path, df.columns).count()
 
 
-def run_all_reports(spark: SparkSession, cleaned: dict[str, DataFrame], out_dir: str) -> DataFrame:
+def _write_reports(
+    spark: SparkSession, todo: list[tuple[str, Callable]], tables: dict[str, DataFrame], out_dir: str, parallel: int
+) -> dict[str, int]:
+    """Write reports from ``parallel`` threads; Spark runs their jobs side by side."""
+
+    def one(item):
+        name, build = item
+        return name, _write_report(spark, name, build(tables), out_dir)
+
+    if parallel <= 1 or len(todo) <= 1:
+        return dict(one(item) for item in todo)
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return dict(pool.map(one, todo))
+
+
+def run_all_reports(
+    spark: SparkSession, cleaned: dict[str, DataFrame], out_dir: str, parallel: int = 4
+) -> DataFrame:
     """Write the eight reports as CSV folders under ``out_dir`` from one load of the tables.
 
-    The cleaned tables are cached for the run, so every report reads the same
-    snapshot. Returns (report, rows) with each report's data row count as written.
+    The cleaned tables and per-customer facts are cached for the run, so every report
+    reads the same snapshot; the cache is filled before the reports start. Reports are
+    independent, so up to ``parallel`` of them are written at once. Returns (report,
+    rows) with each report's data row count as written, in report order.
     """
     tables = _cache_tables(cleaned)
     try:
-        counts = [(name, _write_report(spark, name, build(tables), out_dir)) for name, build in REPORTS]
+        counts = _write_reports(spark, REPORTS, tables, out_dir, parallel)
     finally:
         for df in tables.values():
             df.unpersist()
-    return spark.createDataFrame(counts, _REPORT_SCHEMA)
+    return spark.createDataFrame([(name, counts[name]) for name, _ in REPORTS], _REPORT_SCHEMA)
 
 
 def files_fingerprint(spark: SparkSession, frames: list[DataFrame]) -> str:
@@ -163,7 +189,7 @@ def _manifest(spark: SparkSession, out_dir: str, name: str) -> tuple[str, int] |
 
 
 def resume_reports(
-    spark: SparkSession, cleaned: dict[str, DataFrame], out_dir: str, fingerprint: str
+    spark: SparkSession, cleaned: dict[str, DataFrame], out_dir: str, fingerprint: str, parallel: int = 4
 ) -> DataFrame:
     """Finish a reporting run that stopped part way, so all eight reports are current.
 
@@ -173,24 +199,26 @@ def resume_reports(
     then its manifest. Spark's output commit makes a report's files visible only
     once the write has finished.
     """
-    tables = None
-    counts = []
-    try:
-        for name, build in REPORTS:
-            done = _manifest(spark, out_dir, name)
-            complete = _exists(spark, f"{out_dir.rstrip('/')}/{name}/_SUCCESS")
-            if done and complete and done[0] == fingerprint:
-                counts.append((name, done[1]))
-                continue
-            if tables is None:
-                tables = _cache_tables(cleaned)
-            rows = _write_report(spark, name, build(tables), out_dir)
-            spark.createDataFrame([(fingerprint, rows)], "fingerprint string, rows long").coalesce(1).write.mode(
-                "overwrite"
-            ).json(f"{out_dir.rstrip('/')}/_manifests/{name}")
-            counts.append((name, rows))
-    finally:
-        if tables is not None:
+    root = out_dir.rstrip("/")
+    done: dict[str, int] = {}
+    todo = []
+    for name, build in REPORTS:
+        manifest = _manifest(spark, out_dir, name)
+        complete = _exists(spark, f"{root}/{name}/_SUCCESS")
+        if manifest and complete and manifest[0] == fingerprint:
+            done[name] = manifest[1]
+        else:
+            todo.append((name, build))
+    if todo:
+        tables = _cache_tables(cleaned)
+        try:
+            written = _write_reports(spark, todo, tables, out_dir, parallel)
+        finally:
             for df in tables.values():
                 df.unpersist()
-    return spark.createDataFrame(counts, _REPORT_SCHEMA)
+        for name, rows in written.items():
+            spark.createDataFrame([(fingerprint, rows)], "fingerprint string, rows long").coalesce(1).write.mode(
+                "overwrite"
+            ).json(f"{root}/_manifests/{name}")
+        done.update(written)
+    return spark.createDataFrame([(name, done[name]) for name, _ in REPORTS], _REPORT_SCHEMA)
