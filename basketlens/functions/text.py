@@ -37,10 +37,21 @@ def strip_space(c: Column | str) -> Column:
     return F.trim(_col(c), F.lit(WHITESPACE))
 
 
+# Text made only of ASCII letters and spaces, where Spark's initcap already
+# capitalises exactly the letters that start a run.
+_LETTERS_AND_SPACES = r"^[A-Za-z ]*\z"
+
+
 def title_case(c: Column | str) -> Column:
-    """Start every run of letters upper case and lower-case the rest of the run."""
-    pieces = F.split(_col(c), _AFTER_UNCASED)
-    return F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    """Start every run of letters upper case and lower-case the rest of the run.
+
+    Plain letters-and-spaces text (most values) takes the code-generated ``initcap``
+    path; other text is split after every non-letter and each piece capitalised.
+    """
+    c = _col(c)
+    pieces = F.split(c, _AFTER_UNCASED)
+    general = F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    return F.when(c.rlike(_LETTERS_AND_SPACES), F.initcap(c)).otherwise(general)
 
 
 def normalize_gender(c: Column | str) -> Column:
