@@ -355,3 +355,18 @@ SELECT payment_method, delivered, orders, {_amount('cents')} AS order_value,
        {_round('CAST(orders AS DOUBLE) / (SELECT sum(orders) FROM x) * 100', 2)} AS Percent_of_Orders
 FROM x
 """
+
+SAVED_TABLE_ROUND_TRIP = f"""
+SELECT "table", rows, true AS same FROM ({CLEANED_PROFILE})
+"""
+
+REPORT_ROW_COUNTS = f"""
+SELECT '01_customer_segmentation' AS report, count(*) AS rows FROM ({RFM_SEGMENTATION})
+UNION ALL SELECT '02_top_categories', count(*) FROM ({TOP_CATEGORIES})
+UNION ALL SELECT '03_customer_demographics_detailed', count(*) FROM ({DEMOGRAPHICS_DETAILED})
+UNION ALL SELECT '03_customer_demographics_summary', count(*) FROM ({DEMOGRAPHICS_SUMMARY})
+UNION ALL SELECT '04_customer_loyalty', count(*) FROM ({LOYALTY_LEVELS})
+UNION ALL SELECT '05_review_rating_insights', count(*) FROM ({RATING_INSIGHTS})
+UNION ALL SELECT '06_customer_ltv', count(*) FROM ({CUSTOMER_LTV})
+UNION ALL SELECT '07_churn_analysis', count(*) FROM ({CHURN_STATUS})
+"""

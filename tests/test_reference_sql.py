@@ -71,3 +71,20 @@ def test_query_matches_reference_sql(spark, odd_duck, name):
     got = getattr(q, name)(spark, folder).toPandas()
     want = odd_duck.execute(CASES[name]).fetchdf()
     assert_same_rows(got, want)
+
+
+JOB_CASES = {
+    "clean_and_save": sql.CLEANED_PROFILE,
+    "save_dataset": sql.SAVED_TABLE_ROUND_TRIP,
+    "run_all_reports": sql.REPORT_ROW_COUNTS,
+    "resume_reports": sql.REPORT_ROW_COUNTS,
+    "scan_table": sql.CLEAN_ORDERS,
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOB_CASES))
+def test_job_matches_reference_sql(spark, odd_duck, out_dir, name):
+    spark.conf.set("spark.basketlens.output.dir", out_dir)
+    got = getattr(q, name)(spark, data_dir("odd")).toPandas()
+    want = odd_duck.execute(JOB_CASES[name]).fetchdf()
+    assert_same_rows(got, want)
