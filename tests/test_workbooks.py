@@ -138,3 +138,23 @@ def test_orders_sheet_typed_rows(spark):
          ("b.xlsx", 2, 1, 10, "2025-01-02", "Toys", 12.5, " credit card ", "True")]
     )
     assert got == want
+
+
+def test_export_files_are_loaded_or_reported_once(spark):
+    from basketlens.plans import from_folder as q
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.1")
+    decoded = wb.decode_workbooks(spark.read.parquet(f"{folder}/workbooks.parquet")).cache()
+    files = {r.file_name for r in spark.read.parquet(f"{folder}/workbooks.parquet").select("file_name").collect()}
+    errors = {r.file_name for r in wb.workbook_errors(decoded).collect()}
+    sheets = wb.workbook_sheets(decoded).collect()
+    readable = {r.file_name for r in sheets}
+    assert errors and readable and not (errors & readable) and errors | readable == files
+    per_file = {}
+    for r in sheets:
+        per_file.setdefault(r.file_name, []).append(r.position)
+    assert all(sorted(p) == list(range(1, len(p) + 1)) for p in per_file.values())
+    sizes = {(r.file_name, r.sheet): r.rows for r in wb.sheet_sizes(decoded).collect()}
+    orders = q.workbook_orders_sheet(spark, folder).groupBy("file_name").count().collect()
+    assert {r.file_name: r["count"] for r in orders} == {f: n for (f, s), n in sizes.items() if s == "orders"}
