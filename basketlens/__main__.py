@@ -1,8 +1,8 @@
 """Command line: run the preparation, reporting or workbook jobs.
 
-    spark-submit -m basketlens prepare RAW_FOLDER PREPARED_FOLDER
-    spark-submit -m basketlens report PREPARED_FOLDER REPORTS_FOLDER [--resume]
-    spark-submit -m basketlens workbooks FILES_FOLDER OUTPUT_FOLDER
+    python -m basketlens prepare RAW_FOLDER PREPARED_FOLDER
+    python -m basketlens report PREPARED_FOLDER REPORTS_FOLDER [--resume]
+    python -m basketlens workbooks FILES_FOLDER OUTPUT_FOLDER
 
 RAW_FOLDER holds shoppers.parquet, products.parquet, purchases.parquet and
 reviews.parquet; FILES_FOLDER holds exported workbook files.
