@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.common import id_remainder, read_table, text_slices, written_table
+from basketlens.llm.sequences import mixed
 
 #: Ratio of neighbouring count levels.
 LEVEL_RATIO = 1.5
@@ -35,12 +36,6 @@ PAIR_WEIGHT = 0.3
 SMOOTHING = 0.1
 #: Word pairs seen less often are not stored.
 LEAST_PAIR_COUNT = 2
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mixed(keys: np.ndarray) -> np.ndarray:
-    keys = (keys ^ (keys >> np.uint64(32))) * _ODD
-    return keys ^ (keys >> np.uint64(29))
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,7 +56,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _pairs(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """A key for every token with the token before it; a text's first follows an end."""
     word = keys[ids]
-    return _mixed(np.concatenate((keys[:1], word[:-1])) * np.uint64(3) + word)
+    return mixed(np.concatenate((keys[:1], word[:-1])) * np.uint64(3) + word)
 
 
 def ngram_counts(docs: DataFrame) -> DataFrame:
@@ -82,7 +77,7 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
 
 def _positions(keys: np.ndarray, level: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Byte and bit, within its segment, of each of the entry's bits."""
-    spread = _mixed(keys + np.uint64(level) * _ODD)
+    spread = mixed(keys ^ np.uint64(level << 40))
     for i in range(PROBES):
         at = (spread >> np.uint64(20 * i)) & np.uint64(SEGMENT_BITS - 1)
         yield at >> np.uint64(3), (np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)).astype(np.uint8)
