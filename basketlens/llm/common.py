@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from basketlens.session import checkpoint_dir, reliable_checkpoint
 
 __all__ = [
-    "WORD_GAP", "checkpoint_dir", "id_remainder", "read_table", "reliable_checkpoint", "shared_folder",
-    "text_slices", "written_table",
+    "WORD_GAP", "bound", "checkpoint_dir", "id_remainder", "read_table", "reliable_checkpoint",
+    "sent_whole_if_small", "shared_folder", "text_slices", "words", "written_table",
 ]
 
 #: Java pattern of the white space between words: space, and tab to carriage return.
@@ -55,3 +55,19 @@ def text_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 16 << 20)
         total += size
     if len(sizes):
         yield batch.slice(start)
+
+
+def words(text: Column) -> Column:
+    """The words of a text, parted by ASCII white space; none for a null or blank text."""
+    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\r\x0b\x0c"))
+    return F.filter(F.split(trimmed, WORD_GAP), lambda word: word != "")
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` applied to ``value``, which is computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def sent_whole_if_small(df: DataFrame, most_rows: int) -> DataFrame:
+    """A stored ``df`` marked for broadcast if it has at most ``most_rows`` rows, else as it is."""
+    return F.broadcast(df) if df.count() <= most_rows else df
