@@ -126,7 +126,10 @@ def _nodes(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _close_pairs(left: np.ndarray, right: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of ``left`` and ``right`` that differ in at most ``max_distance`` bits."""
+    """Fingerprints of ``left`` and ``right`` that differ in at most ``max_distance`` bits.
+
+    They are unsigned: of a negative number, numpy counts the bits of the absolute value.
+    """
     if len(left) * len(right) <= 4 * NODE_SIZE**2:
         i, j = np.nonzero(np.bitwise_count(left[:, None] ^ right) <= max_distance)
         keep = left[i] != right[j]
@@ -182,10 +185,11 @@ def near_links(marks: DataFrame, max_distance: int = 4) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for left, right in zip(batch.column(0), batch.column(1), strict=True):
-                x, y = (np.frombuffer(v.as_py(), np.int64) for v in (left, right))
+                x, y = (np.frombuffer(v.as_py(), np.uint64) for v in (left, right))
                 a, b = _close_pairs(x, y, max_distance)
                 if len(a):
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, _spanning_links(a, b))], ["a", "b"])
+                    ends = (pa.array(end.view(np.int64)) for end in _spanning_links(a, b))
+                    yield pa.RecordBatch.from_arrays([*ends], ["a", "b"])
 
     return pairs.select("members", "to_members").mapInArrow(run, "a long, b long")
 

@@ -52,7 +52,7 @@ def _record(kind: str, page_id: int | None, url: str | None, refers_to: int | No
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + http + payload + b"\r\n\r\n"
 
 
-def _packages(rows: Iterator[tuple], folder: str, when: str) -> Iterator[tuple[str, int, int]]:
+def _packages(rows: Iterator[tuple], folder: str, when: str, most_bytes: int) -> Iterator[tuple[str, int, int]]:
     """Write ``rows`` into packages under ``folder``; name, bytes and records of each."""
     files, base = file_system(folder)
     row = next(rows, None)
@@ -62,7 +62,7 @@ def _packages(rows: Iterator[tuple], folder: str, when: str) -> Iterator[tuple[s
         with files.open_output_stream(name) as out:
             with zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
                 with package.open("archive/pages.warc.gz", "w", force_zip64=True) as archive:
-                    while row is not None and offset < PACKAGE_BYTES:
+                    while row is not None and offset < most_bytes:
                         page_id, url, payload, digest, size, refers_to, revisit = row
                         kind = "revisit" if revisit else "response"
                         raw = _record(kind, page_id, url, refers_to, digest, size, b"" if revisit else payload or b"", when)
@@ -77,7 +77,9 @@ def _packages(rows: Iterator[tuple], folder: str, when: str) -> Iterator[tuple[s
         yield f"{folder}/{name.rpartition('/')[2]}", size, len(index)
 
 
-def write_packages(pages: DataFrame, folder: str, least_revisit_bytes: int = 0) -> DataFrame:
+def write_packages(
+    pages: DataFrame, folder: str, least_revisit_bytes: int = 0, package_bytes: int = PACKAGE_BYTES
+) -> DataFrame:
     """Write a record per row of ``pages(page_id, url, html)``; ``(path, bytes, records)`` per package.
 
     The payload is the html in UTF-8; a null one is empty. Of rows with equal payloads of
@@ -107,7 +109,7 @@ def write_packages(pages: DataFrame, folder: str, least_revisit_bytes: int = 0)
                     digest = base64.b32encode(sha1.as_py()).decode()
                     yield page_id.as_py(), url.as_py(), body.as_py(), digest, size.as_py(), stored.as_py(), again.as_py()
 
-        for path, size, records in _packages(each(), folder, when):
+        for path, size, records in _packages(each(), folder, when, package_bytes):
             yield pa.RecordBatch.from_pylist([{"path": path, "bytes": size, "records": records}])
 
     return reliable_checkpoint(planned.mapInArrow(run, "path string, bytes long, records long"))
