@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The three accepted layouts: a bare date, or a date and a time joined by a space or a T.
-ORDER_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+ORDER_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -25,5 +25,9 @@ def parse_order_time(c: Column | str) -> Column:
 
 
 def elapsed_days(earlier: Column | str, later: Column | str) -> Column:
-    """Complete 24-hour periods from ``earlier`` to ``later`` (23:00 to 01:00 is 0)."""
-    return F.timestamp_diff("DAY", _col(earlier), _col(later))
+    """Complete 24-hour periods from ``earlier`` to ``later`` (23:00 to 01:00 is 0).
+
+    Zone-free times are subtracted as they are, so a clock change in the session's time
+    zone makes no day longer or shorter.
+    """
+    return F.extract(F.lit("DAY"), _col(later) - _col(earlier)).cast("long")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -13,3 +14,13 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     is hot.
     """
     return df.dropDuplicates()
+
+
+def after_dedup(condition: Column) -> Column:
+    """``condition`` as a filter that Spark applies after the deduplication, not before.
+
+    Moved below it, the filter would make the shuffle of the kept rows differ from that of
+    the rows behind the column means, and the table would be read and shuffled twice. Spark
+    never moves a condition that asks for the partition, here one that always holds.
+    """
+    return F.when(F.spark_partition_id() >= 0, condition)

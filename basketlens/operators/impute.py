@@ -12,11 +12,11 @@ from basketlens.operators.ranking import ValuePositions
 def column_mean(df: DataFrame, column: str) -> Column:
     """Scalar column: the mean of the non-null, non-NaN values of ``column``.
 
-    Values are summed as decimals, so the mean does not depend on partitioning or
-    summation order. Evaluated as an uncorrelated scalar subquery: Spark computes it
-    once and adaptive execution reuses any shuffle it shares with the main query.
+    Values are summed as decimals with 15 places, so the mean does not depend on
+    partitioning or summation order. Evaluated as an uncorrelated scalar subquery: Spark
+    computes it once and reuses the deduplication shuffle it shares with the main query.
     """
-    value = nan_to_null(F.col(column)).cast("decimal(28,8)")
+    value = nan_to_null(F.col(column)).try_cast("decimal(38,15)")
     return df.agg(F.avg(value).cast("double").alias("mean")).scalar()
 
 

@@ -28,29 +28,9 @@ from basketlens.functions.text import (
     normalize_payment_method,
     strip_space,
 )
-from basketlens.operators.dedup import distinct_rows
+from basketlens.operators.dedup import after_dedup, distinct_rows
 from basketlens.operators.impute import column_mean, column_median
 
-# Fixed defaults for missing values, per table and column.
-DEFAULTS = {
-    "customers": {"customer_id": 0, "gender": "Unknown", "city": "Unknown"},
-    "products": {
-        "product_id": 0,
-        "product_name": "Unknown Product",
-        "category": "Uncategorized",
-        "stock": 0,
-    },
-    "orders": {
-        "order_id": 0,
-        "customer_id": 0,
-        "product_category": "Unknown",
-        "payment_method": "Unknown",
-        "delivered": "No",
-    },
-    "reviews": {"review_id": 0, "customer_id": 0, "product_id": 0, "review_text": "No review text"},
-}
-
-
 @dataclass
 class RuleSet:
     """Cleaned expressions for one deduplicated table.
@@ -67,11 +47,11 @@ class RuleSet:
 
     def kept(self) -> DataFrame:
         cols = [self.cleaned[c].alias(c) if c in self.cleaned else F.col(c) for c in self.rows.columns]
-        return self.rows.where(self.reason.isNull()).select(*cols)
+        return self.rows.where(after_dedup(self.reason.isNull())).select(*cols)
 
     def rejected(self) -> DataFrame:
         extra = [e.alias(k) for k, e in self.used.items()]
-        return self.rows.where(self.reason.isNotNull()).select(
+        return self.rows.where(after_dedup(self.reason.isNotNull())).select(
             *self.rows.columns, *extra, self.reason.alias("reason")
         )
 

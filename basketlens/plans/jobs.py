@@ -13,13 +13,15 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.operators.dedup import distinct_rows
 from basketlens.operators.facts import customer_facts
 from basketlens.plans import cleaning, reports
-from basketlens.sinks.csv import export_csv, read_csv_text
+from basketlens.session import path_exists
+from basketlens.sinks.csv import export_csv
 from basketlens.sinks.tables import multiset_fingerprint, save_table
 from basketlens.sources.tables import require_columns
 
@@ -104,33 +106,55 @@ def save_dataset(spark: SparkSession, tables: dict[str, DataFrame], root: str) -
     return spark.createDataFrame(out, schema)
 
 
+#: The columns that the reports read.
+_REPORT_COLUMNS = {
+    "customers": ["customer_id", "gender", "age", "city", "loyalty_score"],
+    "orders": ["customer_id", "order_date", "product_category", "order_value"],
+    "reviews": ["customer_id", "rating"],
+}
+
+
 def _cache_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Cache the cleaned tables and the per-customer order facts the reports share.
+    """Cache what the reports read of the cleaned tables, and the per-customer order facts.
 
     The caches are filled here, one table at a time, so reports written in parallel
     afterwards all read them instead of each cleaning the same input.
     """
-    cached = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in tables.items()}
+    cached = {k: tables[k].select(*c).persist(StorageLevel.MEMORY_AND_DISK) for k, c in _REPORT_COLUMNS.items()}
     cached["facts"] = customer_facts(cached["orders"]).persist(StorageLevel.MEMORY_AND_DISK)
     for df in cached.values():
         df.count()
     return cached
 
 
-def _write_report(spark: SparkSession, name: str, df: DataFrame, out_dir: str) -> int:
-    path = f"{out_dir.rstrip('/')}/{name}"
-    export_csv(df, path)
-    return read_csv_text(spark, path, df.columns).count()
+def _write_report(df: DataFrame, path: str) -> int:
+    """Write one report and return its row count, counted while writing."""
+    seen = Observation()
+    export_csv(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    return int(seen.get.get("rows") or 0)
 
 
 def _write_reports(
-    spark: SparkSession, todo: list[tuple[str, Callable]], tables: dict[str, DataFrame], out_dir: str, parallel: int
+    spark: SparkSession,
+    todo: list[tuple[str, Callable]],
+    tables: dict[str, DataFrame],
+    out_dir: str,
+    parallel: int,
+    fingerprint: str | None = None,
 ) -> dict[str, int]:
-    """Write reports from ``parallel`` threads; Spark runs their jobs side by side."""
+    """Write reports from ``parallel`` threads; Spark runs their jobs side by side.
+
+    With a ``fingerprint`` of the inputs, each report gets a manifest as soon as it is written.
+    """
 
     def one(item):
         name, build = item
-        return name, _write_report(spark, name, build(tables), out_dir)
+        path = f"{out_dir.rstrip('/')}/{name}"
+        rows = _write_report(build(tables), path)
+        if fingerprint is not None:
+            manifest = spark.createDataFrame([(fingerprint, _files_of(spark, path), rows)], _MANIFEST).coalesce(1)
+            manifest.write.mode("overwrite").json(f"{out_dir.rstrip('/')}/_manifests/{name}")
+        return name, rows
 
     if parallel <= 1 or len(todo) <= 1:
         return dict(one(item) for item in todo)
@@ -160,32 +184,37 @@ def run_all_reports(
 def files_fingerprint(spark: SparkSession, frames: list[DataFrame]) -> str:
     """A digest of the input files behind ``frames``: their paths, sizes and times.
 
-    Only file metadata is read, so this is cheap however large the inputs are.
+    Spark reads the metadata on the executors and adds up one hash per file; no column is
+    read and no list of files reaches the driver.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
     for df in frames:
-        for f in sorted(df.inputFiles()):
-            path = jvm.org.apache.hadoop.fs.Path(f)
-            status = path.getFileSystem(conf).getFileStatus(path)
-            parts.append(f"{f}|{status.getLen()}|{status.getModificationTime()}")
+        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        marks = F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))
+        parts.append(str(tuple(files.agg(F.count(F.lit(1)), marks).first())))
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
+_MANIFEST = "fingerprint string, files string, rows long"
+
 
+def _files_of(spark: SparkSession, path: str) -> str:
+    """The names of a report's part files; every write gives them new ones."""
+    return ",".join(sorted(f.rpartition("/")[2] for f in spark.read.text(path).inputFiles()))
 
-def _manifest(spark: SparkSession, out_dir: str, name: str) -> tuple[str, int] | None:
-    path = f"{out_dir.rstrip('/')}/_manifests/{name}"
-    if not _exists(spark, f"{path}/_SUCCESS"):
+
+def _current_rows(spark: SparkSession, out_dir: str, name: str, fingerprint: str) -> int | None:
+    """The row count of a report that is complete and from these inputs, else None.
+
+    The manifest must name the files that are there now, so a report that something else
+    has written since does not pass.
+    """
+    root = out_dir.rstrip("/")
+    if not all(path_exists(spark, f"{root}/{p}/_SUCCESS") for p in (name, f"_manifests/{name}")):
         return None
-    row = spark.read.schema("fingerprint string, rows long").json(path).first()
-    return (row["fingerprint"], int(row["rows"])) if row else None
+    row = spark.read.schema(_MANIFEST).json(f"{root}/_manifests/{name}").first()
+    same = row and row["fingerprint"] == fingerprint and row["files"] == _files_of(spark, f"{root}/{name}")
+    return int(row["rows"]) if same else None
 
 
 def resume_reports(
@@ -194,31 +223,19 @@ def resume_reports(
     """Finish a reporting run that stopped part way, so all eight reports are current.
 
     A report counts as current when its folder was completely written (Spark's
-    ``_SUCCESS`` marker) and its manifest names the same input ``fingerprint``.
-    Every other report (missing, partly written, or from other inputs) is rewritten,
-    then its manifest. Spark's output commit makes a report's files visible only
-    once the write has finished.
+    ``_SUCCESS`` marker) and its manifest names the same input ``fingerprint`` and the
+    files that are there. Every other report (missing, partly written, from other inputs
+    or written by another job since) is rewritten, then its manifest. Spark's output
+    commit makes a report's files visible only once the write has finished.
     """
-    root = out_dir.rstrip("/")
-    done: dict[str, int] = {}
-    todo = []
-    for name, build in REPORTS:
-        manifest = _manifest(spark, out_dir, name)
-        complete = _exists(spark, f"{root}/{name}/_SUCCESS")
-        if manifest and complete and manifest[0] == fingerprint:
-            done[name] = manifest[1]
-        else:
-            todo.append((name, build))
+    current = {name: _current_rows(spark, out_dir, name, fingerprint) for name, _ in REPORTS}
+    done = {name: rows for name, rows in current.items() if rows is not None}
+    todo = [(name, build) for name, build in REPORTS if name not in done]
     if todo:
         tables = _cache_tables(cleaned)
         try:
-            written = _write_reports(spark, todo, tables, out_dir, parallel)
+            done.update(_write_reports(spark, todo, tables, out_dir, parallel, fingerprint))
         finally:
             for df in tables.values():
                 df.unpersist()
-        for name, rows in written.items():
-            spark.createDataFrame([(fingerprint, rows)], "fingerprint string, rows long").coalesce(1).write.mode(
-                "overwrite"
-            ).json(f"{root}/_manifests/{name}")
-        done.update(written)
     return spark.createDataFrame([(name, done[name]) for name, _ in REPORTS], _REPORT_SCHEMA)

@@ -54,7 +54,7 @@ _GENDER = _title(_strip("coalesce(gender, 'Unknown')"))
 _PAYMENT = _title(_strip("coalesce(payment_method, 'Unknown')"))
 _DELIVERED = _title(_strip("coalesce(CAST(delivered AS VARCHAR), 'No')"))
 _ORDER_TIME = (
-    f"(CASE WHEN regexp_full_match(order_date, '{ORDER_TIME_PATTERN[1:-1]}') THEN "
+    f"(CASE WHEN regexp_full_match(order_date, '{ORDER_TIME_PATTERN}') THEN "
     "try_strptime(replace(order_date, 'T', ' '), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END)"
 )
 

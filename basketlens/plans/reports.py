@@ -39,8 +39,11 @@ def _share(part: Column, total: Column) -> Column:
 
 def _mean_cents(cents: Column, count: Column) -> Column:
     """Exact mean of whole cents, rounded half to even to a whole cent, as an amount."""
-    mean = F.bround(cents.cast("decimal(38,0)") / count.cast("decimal(38,0)"), 0)
-    return mean.cast("double") / F.lit(100.0)
+    cents, count = cents.cast("decimal(38,0)"), count.cast("decimal(38,0)")
+    rest = F.pmod(cents, count)
+    whole = ((cents - rest) / count).cast("decimal(38,0)")
+    up = (rest * 2 > count) | ((rest * 2 == count) & (F.pmod(whole, F.lit(2)) == 1))
+    return (whole + F.when(up, 1).otherwise(0)).cast("double") / F.lit(100.0)
 
 
 def segment(recency: Column, frequency: Column, monetary: Column | None = None,
@@ -67,7 +70,7 @@ def segment(recency: Column, frequency: Column, monetary: Column | None = None,
 
 def customer_order_facts(orders: DataFrame) -> DataFrame:
     """Per ordering customer: first and last order, order count, spend and recency."""
-    facts = with_recency(customer_facts(orders))
+    facts = with_recency(reliable_checkpoint(customer_facts(orders)))
     return facts.select(
         "customer_id",
         "first_order",
@@ -81,7 +84,7 @@ def customer_order_facts(orders: DataFrame) -> DataFrame:
 def _rfm_base(facts: DataFrame) -> DataFrame:
     """Checkpointed per-customer Recency, Frequency and Monetary, read by several rankings."""
     return reliable_checkpoint(
-        with_recency(facts).select(
+        with_recency(reliable_checkpoint(facts)).select(
             "customer_id",
             F.col("recency_days").alias("Recency"),
             F.col("orders").alias("Frequency"),
@@ -125,7 +128,7 @@ def approx_rfm_score(orders: DataFrame, relative_error: float = 0.0005) -> DataF
 
     Each rank is within about 0.3% of n of the exact one; equal inputs score equally.
     """
-    facts = with_recency(customer_facts(orders))
+    facts = with_recency(reliable_checkpoint(customer_facts(orders)))
     base = facts.select(
         "customer_id",
         F.col("recency_days").alias("Recency"),
@@ -390,10 +393,11 @@ def unknown_customer_orders(orders: DataFrame, customers: DataFrame) -> DataFram
 
 def customer_summary(customers: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row per known customer id: order facts, segment, churn status and review activity."""
-    facts = with_recency(customer_facts(orders))
+    facts = with_recency(reliable_checkpoint(customer_facts(orders)))
     per_review = reviews.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.avg(F.col("rating").cast("decimal(20,4)")).cast("double").alias("mean_rating"),
+        # Cleaned ratings have one decimal place: their tenths add up exactly.
+        (F.sum(F.rint(F.col("rating") * 10).cast("long")) / (F.count("rating") * 10)).alias("mean_rating"),
     )
     ids = customers.select("customer_id").distinct()
     joined = ids.join(facts, "customer_id", "left").join(per_review, "customer_id", "left")
@@ -442,9 +446,11 @@ def monthly_category_revenue(orders: DataFrame) -> DataFrame:
     is 0. The per-month table is small, so joining it to itself shifted by a month
     costs one shuffle of aggregates, never of orders.
     """
-    monthly = orders.groupBy(
-        "product_category", F.trunc("order_date", "month").alias("month")
-    ).agg(F.sum(to_cents("order_value")).alias("cents"), F.count(F.lit(1)).alias("orders"))
+    monthly = reliable_checkpoint(
+        orders.groupBy("product_category", F.trunc("order_date", "month").alias("month")).agg(
+            F.sum(to_cents("order_value")).alias("cents"), F.count(F.lit(1)).alias("orders")
+        )
+    )
     previous = monthly.select(
         "product_category",
         F.add_months("month", 1).alias("month"),

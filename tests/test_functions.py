@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from basketlens import functions as fx
+from basketlens.functions.dates import elapsed_days, parse_order_time
 
 
 def _one_column(spark, values, ddl="v string"):
@@ -85,3 +86,15 @@ def test_age_bands(spark):
 def test_truncate_toward_zero(spark):
     df = _one_column(spark, [0.9, -0.5, 120.9, -3.7, None], "v double")
     assert [r.t for r in df.select(fx.truncate_to_long("v").alias("t")).collect()] == [0, 0, 120, -3, None]
+
+
+def test_days_and_dates_ignore_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # its clocks went forward on 2025-03-09
+    try:
+        rows = spark.createDataFrame([("2025-03-09 02:30:00", "2025-03-10 02:45:00\n")], "a string, b string")
+        later = parse_order_time(F.rtrim(F.translate("b", "\n", "")))
+        row = rows.select(elapsed_days(parse_order_time("a"), later), parse_order_time("b")).first()
+        assert tuple(row) == (1, None)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -66,17 +66,34 @@ def test_run_all_reports_writes_each_report(spark, raw, out_dir):
     assert seg.count() == out["01_customer_segmentation"]
 
 
-def test_resume_rewrites_only_stale_or_missing_reports(spark, raw, out_dir):
+def _rows(spark, out_dir, name):
+    path = f"{out_dir}/{name}"
+    return read_csv_text(spark, path, ["first"]).where("first not in ('customer_id', 'product_category', 'Age_Group', 'loyalty_score', 'rating')").count()
+
+
+def test_resume_finds_missing_reports_and_those_of_another_run(spark, raw, out_dir):
     cleaned = {k: v.cache() for k, v in cleaning.clean_dataset(raw).items()}
-    first = {r.report: r.rows for r in jobs.resume_reports(spark, cleaned, out_dir, "inputs-v1").collect()}
-    # Simulate a stopped run: one report lost its completion marker, one holds other data.
+    first = {r.report: r.rows for r in jobs.resume_reports(spark, cleaned, out_dir, "inputs-a").collect()}
+    # A stopped run: one report lost its completion marker.
     os.remove(f"{out_dir}/06_customer_ltv/_SUCCESS")
-    spark.range(3).write.mode("overwrite").csv(f"{out_dir}/02_top_categories")
-    stale = jobs.resume_reports(spark, cleaned, out_dir, "inputs-v1")
-    assert {r.report: r.rows for r in stale.collect()}["06_customer_ltv"] == first["06_customer_ltv"]
-    # A new input fingerprint rewrites everything, including the overwritten report.
-    again = {r.report: r.rows for r in jobs.resume_reports(spark, cleaned, out_dir, "inputs-v2").collect()}
-    assert again == first
-    cats = read_csv_text(spark, f"{out_dir}/02_top_categories", ["product_category", "order_value", "Percent_of_Total"])
-    assert cats.count() == first["02_top_categories"]
-    assert cats.where(F.col("order_value").isNull()).count() == 0
+    files = set(os.listdir(f"{out_dir}/02_top_categories"))
+    again = {r.report: r.rows for r in jobs.resume_reports(spark, cleaned, out_dir, "inputs-a").collect()}
+    assert again == first and set(os.listdir(f"{out_dir}/02_top_categories")) == files
+    # Other inputs were reported into the same folder in between.
+    fewer = dict(cleaned, orders=cleaned["orders"].where("customer_id % 2 = 0"))
+    jobs.run_all_reports(spark, fewer, out_dir)
+    assert _rows(spark, out_dir, "07_churn_analysis") < first["07_churn_analysis"]
+    jobs.resume_reports(spark, cleaned, out_dir, "inputs-a").collect()
+    assert {name: _rows(spark, out_dir, name) for name in first} == first
+
+
+def test_csv_keeps_digits_times_and_empty_texts(spark, out_dir):
+    rows = [("", 1e-12), (None, 1 / 3), ("x", 1e30), ("y", -0.0), ("z", 1200.0)]
+    df = spark.createDataFrame(rows, "name string, value double").withColumn(
+        "at", F.expr("timestamp_ntz'2025-01-02 03:04:05.000006'")
+    )
+    path = export_csv(df.repartition(3), f"{out_dir}/report")
+    back = {r.name: r.value for r in read_csv_text(spark, path, df.columns).collect()}
+    assert back == {"": "0.000000000001", None: "0.3333333333333333", "x": "1.0E30", "y": "0", "z": "1200"}
+    text = "".join(open(os.path.join(path, f)).read() for f in sorted(os.listdir(path)) if f.endswith(".csv"))
+    assert text.startswith("name,value,at\n") and text.count("name,value") == 1 and text.count("05.000006") == 5

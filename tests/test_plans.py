@@ -10,7 +10,9 @@ import re
 
 import pytest
 
+from basketlens.plans import cleaning
 from basketlens.plans import from_folder as q
+from basketlens.sources.tables import read_raw_tables
 from tests.conftest import data_dir
 
 REPORTS = [
@@ -67,3 +69,9 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "ReadSchema: struct<order_id:bigint,order_value:double,loaded_at:timestamp_ntz>" in plan
     plan = q.filter_rating_range(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(rating,1.0)" in plan and "LessThanOrEqual(rating,5.0)" in plan
+
+
+def test_orders_are_shuffled_once_for_rows_and_mean(spark):
+    cleaned = cleaning.clean_orders(read_raw_tables(spark, data_dir("odd"))["orders"])
+    cleaned.collect()
+    assert "ReusedExchange" in cleaned._jdf.queryExecution().executedPlan().toString()
