@@ -36,6 +36,8 @@ PAIR_WEIGHT = 0.3
 SMOOTHING = 0.1
 #: Word pairs seen less often are not stored.
 LEAST_PAIR_COUNT = 2
+#: Text that a task works on at a time; its arrays take up to twenty times as much memory.
+SLICE_BYTES = 4 << 20
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,7 +66,7 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, 0):
+            for part in text_slices(batch, 0, 2 * SLICE_BYTES):
                 keys, ids, _ = _tokens(part.column(0))
                 pairs, times = np.unique(_pairs(keys, ids), return_counts=True)
                 for size, k, n in ((1, keys, np.bincount(ids, minlength=len(keys))), (2, pairs, times)):
@@ -168,7 +170,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, frequent, exact = shared.value
-        for part in (p for batch in batches for p in text_slices(batch, 1)):
+        for part in (p for batch in batches for p in text_slices(batch, 1, SLICE_BYTES)):
             keys, ids, ends = _tokens(part.column(1))
             at = np.minimum(np.searchsorted(frequent, keys), max(len(frequent) - 1, 0))
             known = frequent[at] == keys if len(frequent) else np.zeros(len(keys), bool)
