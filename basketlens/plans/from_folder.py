@@ -384,12 +384,15 @@ def list_workbook_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def workbook_orders_sheet(spark: SparkSession, folder: str) -> DataFrame:
-    """Every data row of every readable file's orders sheet, typed, with file and row number."""
-    from basketlens.schemas import REQUIRED_COLUMNS
+    """Write and return every data row of the files' orders sheets, typed, with file and row number."""
+    from basketlens.schemas import RAW_TYPES, REQUIRED_COLUMNS
+    from basketlens.sinks.tables import save_table
     from basketlens.sources import workbooks as wb
 
     decoded = wb.decode_workbooks(_workbook_files(spark, folder))
-    return wb.sheet_table(decoded, "orders", REQUIRED_COLUMNS["orders"], with_source=True)
+    columns = {c: RAW_TYPES["orders"][c] for c in REQUIRED_COLUMNS["orders"]}
+    table = wb.sheet_table(decoded, "orders", columns, with_source=True)
+    return spark.read.schema(table.schema).parquet(save_table(table, output_root(spark), "workbook_orders"))
 
 
 def clean_and_inspect(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.plans import cleaning, jobs
-from basketlens.schemas import REQUIRED_COLUMNS
+from basketlens.schemas import RAW_TYPES, REQUIRED_COLUMNS
 from basketlens.sinks.tables import save_table
 from basketlens.sources import workbooks as wb
 from basketlens.sources.tables import dataset_profile, require_columns
@@ -19,28 +19,31 @@ from basketlens.sources.tables import dataset_profile, require_columns
 REPORT_SHEETS = ["customers", "orders", "reviews"]
 
 
-def _columns_for(decoded: DataFrame, name: str) -> list[str]:
-    found = wb.sheet_headers(decoded, name)
-    required = REQUIRED_COLUMNS.get(name, [])
-    return required + [c for c in found if c not in required]
-
-
 def sheet_tables(decoded: DataFrame) -> dict[str, DataFrame]:
-    """Every sheet name as one typed table (same-named sheets across files form one table)."""
-    return {name: wb.sheet_table(decoded, name, _columns_for(decoded, name)) for name in wb.sheet_names(decoded)}
+    """Every sheet name as one typed table (same-named sheets across files form one table).
+
+    Columns that a table's cleaning rules need are there even if no sheet has them.
+    """
+    tables = {}
+    for name, found in wb.sheet_columns(decoded).items():
+        needed = {c: RAW_TYPES[name][c] for c in REQUIRED_COLUMNS.get(name, [])}
+        tables[name] = wb.sheet_table(decoded, name, needed | found)
+    return tables
 
 
 def ingest_workbooks(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
     """Decode the files, write one table per sheet name under ``root``, and list sheet sizes.
 
-    Unreadable files are written to ``root/_errors`` and do not stop the load. Returns
-    (file_name, sheet, rows, columns) for every sheet of every readable file.
+    Unreadable files are written to ``root/_errors`` and do not stop the load. A sheet with
+    a header only gives an empty table; one without any cell has no columns to write.
+    Returns (file_name, sheet, rows, columns) for every sheet of every readable file.
     """
     decoded = wb.decode_workbooks(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         save_table(wb.workbook_errors(decoded), root, "_errors")
         for name, table in sheet_tables(decoded).items():
-            save_table(table, root, name)
+            if table.columns:
+                save_table(table, root, name)
         sizes = save_table(wb.sheet_sizes(decoded), root, "_sheets")
     finally:
         decoded.unpersist()
@@ -66,16 +69,12 @@ def workbooks_to_reports(spark: SparkSession, files: DataFrame, root: str) -> Da
     """
     decoded = wb.decode_workbooks(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        names = set(wb.sheet_names(decoded))
-        missing = [s for s in REPORT_SHEETS if s not in names]
+        tables = sheet_tables(decoded)
+        missing = [s for s in REPORT_SHEETS if s not in tables]
         if missing:
             raise ValueError("no readable workbook has the sheets " + ", ".join(missing))
         save_table(wb.workbook_errors(decoded), root, "ingest_errors")
-        raw = {
-            name: wb.sheet_table(decoded, name, _columns_for(decoded, name))
-            for name in ["customers", "products", "orders", "reviews"]
-            if name in names
-        }
+        raw = {name: tables[name] for name in ["customers", "products", "orders", "reviews"] if name in tables}
         require_columns(raw)
         jobs.clean_and_save(spark, raw, f"{root.rstrip('/')}/prepared")
         prepared = {name: spark.read.parquet(f"{root.rstrip('/')}/prepared/{name}") for name in raw}

@@ -61,37 +61,3 @@ RAW_TYPES = {
         "created_at": T.TimestampNTZType(),
     },
 }
-
-# Types the cleaning rules give the columns they touch.
-CLEAN_TYPES = {
-    "customers": {
-        "customer_id": T.LongType(),
-        "gender": T.StringType(),
-        "age": T.LongType(),
-        "city": T.StringType(),
-        "loyalty_score": T.DoubleType(),
-    },
-    "products": {
-        "product_id": T.LongType(),
-        "product_name": T.StringType(),
-        "category": T.StringType(),
-        "price": T.DoubleType(),
-        "stock": T.LongType(),
-    },
-    "orders": {
-        "order_id": T.LongType(),
-        "customer_id": T.LongType(),
-        "order_date": T.TimestampNTZType(),
-        "product_category": T.StringType(),
-        "order_value": T.DoubleType(),
-        "payment_method": T.StringType(),
-        "delivered": T.StringType(),
-    },
-    "reviews": {
-        "review_id": T.LongType(),
-        "customer_id": T.LongType(),
-        "product_id": T.LongType(),
-        "rating": T.DoubleType(),
-        "review_text": T.StringType(),
-    },
-}

@@ -128,8 +128,7 @@ def test_decode_splits_files_into_sheets_and_errors(spark):
 
 def test_orders_sheet_typed_rows(spark):
     decoded = wb.decode_workbooks(_files(spark), tasks=2)
-    cols = ORDERS[0]
-    got = sorted(tuple(r) for r in wb.sheet_table(decoded, "orders", cols, with_source=True).collect())
+    got = sorted(tuple(r) for r in wb.sheet_table(decoded, "orders", with_source=True).collect())
     want = sorted(
         [("a.xlsx", 2, 1, 10, "2025-01-02", "Toys", 12.5, " credit card ", "True"),
          ("a.xlsx", 3, 2, None, "not a date", "Toys, Games", None, "UPI", "pending"),
@@ -140,6 +139,92 @@ def test_orders_sheet_typed_rows(spark):
     assert got == want
 
 
+def _with_parts(book: bytes, **parts: str) -> bytes:
+    """The workbook with further parts, or other text in place of those it has."""
+    old, buf = zipfile.ZipFile(io.BytesIO(book)), io.BytesIO()
+    texts = {name: old.read(name).decode() for name in old.namelist()}
+    with zipfile.ZipFile(buf, "w") as z:
+        for name, text in (texts | {f"xl/{k}.xml": v for k, v in parts.items()}).items():
+            z.writestr(name, text)
+    return buf.getvalue()
+
+
+def _sheet(rows: str) -> str:
+    return f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+
+
+# Cell styles: 0 general, 1 built-in date, 2 own date format, 3 elapsed hours, 4 red amounts.
+STYLES = f"""<styleSheet xmlns="{MAIN}"><numFmts>
+<numFmt numFmtId="164" formatCode="dd/mm/yyyy\\ hh:mm"/><numFmt numFmtId="165" formatCode="[h]:mm"/>
+<numFmt numFmtId="166" formatCode="0.00&quot; days&quot;;[Red]-0.00"/></numFmts>
+<cellStyleXfs><xf numFmtId="14"/></cellStyleXfs>
+<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/><xf numFmtId="166"/></cellXfs>
+</styleSheet>"""
+
+
+def test_numbers_shown_as_dates_are_dates():
+    values = [(45658, 1), (45658.395833333336, 2), (1.5, 3), (45658, 4), (45658, 0), (59, 1), (61, 1), (0.5, 1)]
+    cells = "".join(f'<c s="{style}"><v>{value}</v></c>' for value, style in values)
+    book = _with_parts(make_workbook([("orders", [])]), styles=STYLES)
+    book = _with_parts(book, **{"worksheets/sheet1": _sheet(f"<row/><row>{cells}</row>")})
+    row = read_workbook(book)[0].rows[0][1]
+    assert [row[i].text for i in range(1, 9)] == [
+        "2025-01-01", "2025-01-01 09:30:00", "1.5", "45658", "45658", "1900-02-28", "1900-03-01", "12:00:00",
+    ]
+
+
+def test_reading_aids_are_not_part_of_the_text():
+    strings = f"""<sst xmlns="{MAIN}"><si><t>東京</t><rPh sb="0" eb="2"><t>トウキョウ</t></rPh></si>
+    <si><r><t>two </t></r><r><t>runs</t></r></si></sst>"""
+    book = _with_parts(make_workbook([("notes", [["a", "b"]])], shared=True), sharedStrings=strings)
+    assert read_workbook(book)[0].header == {1: "東京", 2: "two runs"}
+
+
+def test_strict_files_are_read():
+    book = zipfile.ZipFile(io.BytesIO(make_workbook([("customers", CUSTOMERS)])))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for name in book.namelist():
+            text = book.read(name).decode()
+            text = text.replace(MAIN, "http://purl.oclc.org/ooxml/spreadsheetml/main")
+            z.writestr(name, text.replace(RELS, "http://purl.oclc.org/ooxml/officeDocument/relationships"))
+    (sheet,) = read_workbook(buf.getvalue())
+    assert sheet.name == "customers" and list(sheet.header.values()) == CUSTOMERS[0] and len(sheet.rows) == 1
+
+
+def test_ingested_tables_keep_all_columns_and_types(spark, tmp_path):
+    from basketlens.plans import ingest
+
+    odd = [["note", None, "note", "Note", "seen", "n", "share"], ["a", "b", "c", "d", True, 2**53 + 1, 0.5],
+           [None, None, None, None, False, 7, 1]]
+    files = [
+        ("a.xlsx", make_workbook([("odd", odd), ("bare", [["x", "y"]]), ("blank", []), ("Customers", CUSTOMERS)])),
+        ("b.xlsx", make_workbook([("odd", [["n", "seen"], [8, "maybe"]]), ("orders", ORDERS)])),
+        ("c.xlsx", b""),
+    ]
+    files = spark.createDataFrame(files, "file_name string, content binary")
+    sizes = {(r.file_name, r.sheet): (r.rows, r.columns) for r in ingest.ingest_workbooks(spark, files, str(tmp_path)).collect()}
+    assert sizes == {
+        ("a.xlsx", "odd"): (2, 6), ("a.xlsx", "bare"): (0, 2), ("a.xlsx", "blank"): (0, 0),
+        ("a.xlsx", "Customers"): (1, 5), ("b.xlsx", "odd"): (1, 2), ("b.xlsx", "orders"): (4, 7),
+    }
+    table = lambda name: spark.read.parquet(f"{tmp_path}/{name}")
+    assert dict(table("odd").dtypes) == {
+        "note": "string", "Unnamed: 1": "string", "note.1": "string", "Note.2": "string",
+        "seen": "string", "n": "bigint", "share": "double",
+    }
+    assert sorted(map(tuple, table("odd").collect()), key=lambda r: r[5]) == [
+        (None, None, None, None, "False", 7, 1.0),
+        (None, None, None, None, "maybe", 8, None),
+        ("a", "b", "c", "d", "True", 2**53 + 1, 0.5),
+    ]
+    assert table("bare").columns == ["x", "y"] and table("bare").count() == 0
+    assert dict(table("Customers").dtypes)["age"] == "bigint"
+    assert [r.file_name for r in table("_errors").collect()] == ["c.xlsx"]
+    profile = {r[0]: tuple(r[1:]) for r in ingest.clean_and_inspect(spark, files).collect()}
+    assert profile["bare"] == (0, 2) and profile["orders"] == (2, 7)
+
+
 def test_export_files_are_loaded_or_reported_once(spark):
     from basketlens.plans import from_folder as q
     from tests.conftest import data_dir
