@@ -3,8 +3,9 @@
 Only suffixes that start at content-selected places (minimisers) are retained, about one
 in six. All suffixes are sorted across the cluster by their first words, and each is
 compared with its neighbours in that order: equal neighbours start a repeated passage.
-Matches that follow each other in a text are joined, and each joined match is extended
-word by word to the left and to the right against the neighbour's text.
+Matches that follow each other in a text are joined if all of them occur earlier in the
+corpus or none does, and each joined match is extended word by word to the left and to the
+right against the neighbour's text.
 
 Every passage of ``LEAST_WORDS`` words or more that occurs twice is found; a repeat of
 fewer than ``SUFFIX_WORDS`` words never is. Between the two it depends on the places.
@@ -159,12 +160,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``first_word`` (from 0) and ``n_words`` of the passage, the place of
     another occurrence of its start (``other_id``, ``other_word``), and ``is_copy``: true if
-    all of it occurs at a smaller ``doc_id`` or further up in the same text. Words are parted
-    by ASCII white space and compared exactly. Null texts and ids give no rows.
+    all of it occurs at a smaller ``doc_id`` or further up in the same text. Where a copied
+    stretch touches one that occurs here first, each has a row, and the rows may overlap.
+    Words are parted by ASCII white space and compared exactly. Null texts and ids give no rows.
     """
     near = _neighbours(written_table(sparse_suffixes(docs), "sparse-suffixes"))
+    # Repeated rows have the same places; the others among them are not earlier ones.
+    same = Window.partitionBy("doc_id", "word")
+    other = F.min(F.struct("other_id", "other_word")).over(same)
+    near = near.select("doc_id", "word", F.min("earlier").over(same).alias("earlier"), other.alias("other"))
+    near = near.select("doc_id", "word", "earlier", "other.*")
     by_place = Window.partitionBy("doc_id").orderBy("word")
-    apart = F.coalesce(F.col("word") > F.lag("word").over(by_place) + SUFFIX_WORDS, F.lit(True))
+    turns = F.col("earlier") != F.lag("earlier").over(by_place)
+    apart = F.coalesce((F.col("word") > F.lag("word").over(by_place) + SUFFIX_WORDS) | turns, F.lit(True))
     matches = near.withColumn("apart", apart.cast("int")).withColumn("match", F.sum("apart").over(by_place))
     place = F.struct("word", "other_id", "other_word")
     joined = matches.groupBy("doc_id", "match").agg(

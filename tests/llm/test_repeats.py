@@ -53,6 +53,18 @@ def test_passages_of_fifty_words_are_found(spark):
     assert copies == {(at, len(p.split())) for p, places in plan for at in places if at != min(places)}
 
 
+def test_copied_stretches_beside_new_text_are_copies(spark):
+    rng = random.Random(11)
+    before, after, edit = sentence(rng, 300), sentence(rng, 200), "edited here"
+    texts = [f"{before} {after}", f"{before} {edit} {after}", f"{before} {edit} {after}"]
+    docs = documents(spark, texts)
+    rows = repeated_passages(docs.union(docs.where("doc_id = 1"))).collect()
+    copies = {(r.doc_id, r.first_word, r.n_words) for r in rows if r.is_copy}
+    assert copies == {(1, 0, 300), (1, 302, 200), (2, 0, 502)}
+    (new,) = (r for r in rows if r.doc_id == 1 and not r.is_copy)
+    assert new.first_word <= 300 and new.first_word + new.n_words >= 302
+
+
 def test_passages_of_odd_rows(spark):
     docs = odd_documents(spark)
     assert {r.doc_id for r in repeated_passages(docs).collect()} == {5}
