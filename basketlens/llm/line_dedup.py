@@ -1,8 +1,8 @@
 """Removing repeated runs of lines across a corpus, by winnowing.
 
-A line counts as one unit per four words, up to three units; a run of lines is a copy if
-it has at least three units in all. So a line of nine words can be a copy by itself,
-while shorter lines only go together with their neighbours. In every window of three
+A line of four words or more counts as three units, a shorter one as one unit; a run of
+lines is a copy if it has at least three units in all. So a line of four words can be a
+copy by itself, while shorter lines only go together with their neighbours. In every window of three
 units the smallest hash is selected. Two texts that share a run select the same
 fingerprint in it, so only places with a repeated fingerprint are looked at closely:
 there all windows around the fingerprint, to the left and to the right, are matched with
@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 from basketlens.llm.common import read_table, reliable_checkpoint, text_slices, written_table
 from basketlens.llm.sequences import mixed, run_hashes, window_minima
 
-UNIT_WORDS, WINDOW = 4, 3
+#: Lines of this many words can be copies by themselves.
+LEAST_WORDS = 4
+#: Units of such a line, and of the shortest run that is compared.
+WINDOW = 3
 
 
 def _units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -31,12 +34,12 @@ def _units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes, lines, owners, weights = [], [], [], []
     for owner, text in enumerate(texts):
         for number, line in enumerate((text.as_py() or b"").split(b"\n")):
-            words = len(line.split(None, UNIT_WORDS * (WINDOW - 1) + 1))
+            words = len(line.split(None, LEAST_WORDS - 1))
             if words:
                 hashes.append(xxhash.xxh64_intdigest(line.strip()))
                 lines.append(number)
                 owners.append(owner)
-                weights.append(min(WINDOW, -(-words // UNIT_WORDS)))
+                weights.append(WINDOW if words >= LEAST_WORDS else 1)
     weight = np.array(weights, np.int64)
     nth = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
     keys = mixed(np.repeat(np.array(hashes, np.uint64), weight) + nth.astype(np.uint64))

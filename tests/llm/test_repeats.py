@@ -6,12 +6,12 @@ from tests.llm.corpora import ODD_TEXTS, documents, empty, odd_documents, senten
 
 
 def _without_later_runs(texts):
-    """Every run of three units (four words each, three per line at most) seen before is cut."""
+    """Every run of three units (three per line of four words or more, else one) seen before is cut."""
     seen, result = set(), []
     for text in texts:
         lines, units, gone = text.split("\n"), [], set()
         for i, line in enumerate(lines):
-            units += [(line.strip(), k, i) for k in range(min(3, -(-len(line.split()) // 4)))]
+            units += [(line.strip(), k, i) for k in range((0, 1, 1, 1, 3)[min(4, len(line.split()))])]
         for at in range(len(units) - 2):
             run = tuple(u[:2] for u in units[at : at + 3])
             if run in seen:
@@ -23,12 +23,21 @@ def _without_later_runs(texts):
 
 def test_lines_match_brute_force(spark):
     rng = random.Random(7)
-    lines = [sentence(rng, rng.choice([1, 2, 5, 12, 30])) for _ in range(40)] + ["", "  "]
+    lines = [sentence(rng, rng.choice([1, 2, 3, 4, 5, 8, 12, 30])) for _ in range(40)] + ["", "  "]
     texts = ["\n".join(rng.choices(lines, k=rng.randrange(1, 12))) for _ in range(150)]
     got = {r.doc_id: r.text for r in without_repeated_lines(documents(spark, texts)).collect()}
     assert [got[i] for i in range(len(texts))] == _without_later_runs(texts)
 
 
+def test_short_lines_between_differing_lines_are_cut(spark):
+    rng = random.Random(12)
+    short = ["Licensed under these terms", "All rights are reserved by the two authors"]
+    own = [[sentence(rng, 12) for _ in range(3)] for _ in range(4)]
+    texts = ["\n".join([a, short[0], b, short[1], c]) for a, b, c in own]
+    got = {r.doc_id: r.text for r in without_repeated_lines(documents(spark, texts)).collect()}
+    assert got == {0: texts[0]} | {i: "\n".join(own[i]) for i in (1, 2, 3)}
+
+
 def test_lines_of_odd_rows(spark):
     docs = odd_documents(spark)
     result = without_repeated_lines(docs)
