@@ -8,7 +8,8 @@ weighted Jaccard similarity of their five-word shingles (weights are the counts)
 
 Windows are laid only where a text shares a shingle with some item, aligned on it. A
 window that is similar enough shares so many of its shingles that every fourth place of
-the text is enough to find one of them. All of it is DataFrame expressions.
+the text is enough to find one of them. Only items with fewer shingles than that are looked
+for at every place. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 #: Windows this similar differ in about 10 of 64 fingerprint bits; 23 is over four deviations more.
 RADIUS, BLOCKS = 23, 8
-#: Places of a text that are looked up: every fourth.
+#: Places of a text that are looked up: every fourth, but all of them for short items.
 STRIDE = 4
+#: Items of fewer words have too few shingles for one to be certain to start at such a place.
+STRIDE_WORDS = STRIDE + SHINGLE_WORDS - 1
 #: Most rows of a table that is sent to every worker.
 MOST_BROADCAST_ROWS = 2_000_000
 #: All block values that differ from 0 in at most RADIUS // BLOCKS bits.
@@ -63,11 +66,11 @@ def contaminated_windows(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``item_id``, ``first_word`` (from 0) and ``n_words`` of the most
     similar window, and its ``similarity`` of at least ``LEAST_SIMILARITY``. Letters are
     compared in lower case. A passage that is cut off by the start or end of a text is
-    compared as far as it goes. Items of under eight words are too short to be told from
-    chance and are not looked for. Null texts and ids match nothing.
+    compared as far as it goes. Items of under five words have no shingle to compare and are
+    not looked for. Null texts and ids match nothing.
     """
     named = benchmark.where("item_id is not null").select("item_id", words(F.lower("text")).alias("words"))
-    named = named.where(F.size("words") >= STRIDE + SHINGLE_WORDS - 1)
+    named = named.where(F.size("words") >= SHINGLE_WORDS)
     every = _shingles(F.col("words"), F.lit(1), F.size("words") - SHINGLE_WORDS + 1)
     items = written_table(
         named.select("item_id", F.size("words").alias("size"), F.explode(every).alias("s")).select("item_id", "size", "s.*"),
@@ -76,12 +79,14 @@ def contaminated_windows(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     known = sent_whole_if_small(items.withColumnRenamed("at", "item_at"), MOST_BROADCAST_ROWS)
 
     # Windows around shared shingles.
+    step = STRIDE if items.where(F.col("size") < STRIDE_WORDS).isEmpty() else 1
     text_words = words(F.lower("text"))
-    sampled = bound(text_words, lambda w: F.struct(F.size(w).alias("length"), _shingles(w, F.lit(1), F.size(w) - SHINGLE_WORDS + 1, STRIDE).alias("s")))
+    sampled = bound(text_words, lambda w: F.struct(F.size(w).alias("length"), _shingles(w, F.lit(1), F.size(w) - SHINGLE_WORDS + 1, step).alias("s")))
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     looked_up = texts.select("doc_id", sampled.alias("w")).select("doc_id", "w.length", F.explode("w.s").alias("s"))
     start = F.col("s.at") - F.col("item_at")
-    windows = looked_up.join(known, F.col("s.shingle") == F.col("shingle")).select(
+    due = (F.col("size") < STRIDE_WORDS) | (F.col("s.at") % STRIDE == 1)
+    windows = looked_up.join(known, (F.col("s.shingle") == F.col("shingle")) & due).select(
         "doc_id",
         "size",
         F.greatest(start, F.lit(0)).alias("first"),

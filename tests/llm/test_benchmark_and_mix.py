@@ -37,6 +37,16 @@ def test_leaks_match_brute_force(spark):
     assert clean.columns == docs.columns and clean.count() == len(texts) - len({d for d, _ in want})
 
 
+def test_short_items_are_found_at_every_place(spark):
+    rng = random.Random(13)
+    items = [sentence(rng, n) for n in (5, 6, 7, 8)]
+    texts = [f"{sentence(rng, 20 + at)} {item} {sentence(rng, 9)}" for item in items for at in range(4)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    rows = contaminated_windows(documents(spark, texts), benchmark).collect()
+    found = {(r.doc_id, r.item_id, r.first_word, r.n_words, r.similarity) for r in rows}
+    assert found == {(4 * i + at, i, 20 + at, 5 + i, 1.0) for i in range(4) for at in range(4)}
+
+
 def test_leaks_of_odd_rows(spark):
     docs = odd_documents(spark)
     benchmark = spark.createDataFrame([(1, "x x x x x x x x x x"), (None, "a b c d e f g h")], "item_id long, text string")
