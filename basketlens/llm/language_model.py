@@ -4,8 +4,8 @@ Counts of all words and word pairs of the training documents are summed by Spark
 count is rounded down to a level on a logarithmic scale, and the filter stores the
 n-gram once per level up to its own. A reader probes level after level until one is
 missing; the last one found gives the count. The filter has a fixed size and goes to
-every worker. If the n-grams are too many for it, the lowest levels are left out, which
-the interpolation with single words makes up for.
+every worker. If the n-grams are too many for it, those of the lowest levels stay in a
+table, and each text gets the levels of its own ones from there by a join.
 
 Exact word counts, for the unigram baseline, come from a bounded table of the most
 frequent words; all other words are looked up with a join.
@@ -13,11 +13,12 @@ frequent words; all other words are looked up with a join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from basketlens.llm.sequences import mixed
 LEVEL_RATIO = 1.5
 #: The filter: segments that are filled independently, bits in each, bits set per entry.
 SEGMENTS, SEGMENT_BITS, PROBES = 256, 1 << 20, 3
+#: Bits that may be set before false matches become frequent.
+FILTER_ROOM = int(0.69 * SEGMENTS * SEGMENT_BITS)
 #: Most words whose exact counts are sent to the workers.
 MOST_FREQUENT = 1_000_000
 #: Weight of the word pair against the single word in the probability.
@@ -38,6 +41,7 @@ SMOOTHING = 0.1
 LEAST_PAIR_COUNT = 2
 #: Text that a task works on at a time; its arrays take up to twenty times as much memory.
 SLICE_BYTES = 4 << 20
+LOW_TYPE = "array<struct<key:long,level:int>>"
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,16 +93,24 @@ def _segment_of(keys: np.ndarray) -> np.ndarray:
     return keys >> np.uint64(56)
 
 
-def build_filter(counts: DataFrame) -> np.ndarray:
-    """The filled filter for ``counts(size, key, n)``: one row of bytes per segment."""
+def _entries(counts: DataFrame) -> DataFrame:
+    """``(key, level)`` of ``counts(size, key, n)``."""
     level = F.floor(F.log(F.col("n").cast("double")) / float(np.log(LEVEL_RATIO)) + 1e-9).cast("int") + 1
-    entries = counts.where(f"size = 1 or n >= {LEAST_PAIR_COUNT}").select("key", level.alias("level"))
-    room, lowest = int(0.69 * SEGMENTS * SEGMENT_BITS), 1
-    for at, rows in sorted(entries.groupBy("level").count().collect(), reverse=True):
+    return counts.where(f"size = 1 or n >= {LEAST_PAIR_COUNT}").select("key", level.alias("level"))
+
+
+def lowest_stored_level(counts: DataFrame) -> int:
+    """The lowest level from which on all n-grams fit the filter."""
+    room = FILTER_ROOM
+    for at, rows in sorted(_entries(counts).groupBy("level").count().collect(), reverse=True):
         room -= rows * at * PROBES
         if room < 0:
-            lowest = at + 1
-            break
+            return at + 1
+    return 1
+
+
+def build_filter(counts: DataFrame, lowest: int = 1) -> np.ndarray:
+    """The filter filled with the n-grams of level ``lowest`` or more: one row of bytes per segment."""
     top_byte = F.shiftrightunsigned("key", 56).cast("int").alias("segment")
 
     def fill(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
@@ -109,18 +121,14 @@ def build_filter(counts: DataFrame) -> np.ndarray:
                 np.bitwise_or.at(bits, byte, bit)
         return pa.table({"segment": pa.array([key[0].as_py()], pa.int32()), "bits": [bits.tobytes()]})
 
-    kept = entries.where(F.col("level") >= lowest).select(top_byte, "key", "level")
+    kept = _entries(counts).where(F.col("level") >= lowest).select(top_byte, "key", "level")
     filled = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
     for segment, bits in kept.groupBy("segment").applyInArrow(fill, "segment int, bits binary").toLocalIterator():
         filled[segment] = np.frombuffer(bits, np.uint8)
     return filled
 
 
-def stored_counts(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The count the filter holds for each key, 0 if none: the middle of its level.
-
-    A stored n-gram is never missed; a false match, or a level too many, is rare.
-    """
+def _stored_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     levels, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
     level = 0
     while len(left):
@@ -131,11 +139,64 @@ def stored_counts(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
             found &= (bits[segment, byte] & bit) != 0
         left = left[found]
         levels[left] = level
+    return levels
+
+
+def _level_counts(levels: np.ndarray) -> np.ndarray:
+    """The middle of each level, 0 for level 0."""
     low = np.ceil(LEVEL_RATIO ** np.maximum(levels - 1, 0) - 1e-9)
     high = np.maximum(np.ceil(LEVEL_RATIO**levels - 1e-9) - 1, low)
     return np.where(levels > 0, (low + high) / 2, 0)
 
 
+def stored_counts(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The count the filter holds for each key, 0 if none: the middle of its level.
+
+    A stored n-gram is never missed; a false match, or a level too many, is rare.
+    """
+    return _level_counts(_stored_levels(bits, keys))
+
+
+def _with_low_levels(texts: DataFrame, counts: DataFrame, bits: Broadcast, lowest: int) -> DataFrame:
+    """``texts(doc_id, text)`` with ``low``: the ``(key, level)`` of their n-grams below ``lowest``."""
+    if lowest == 1:
+        return texts.withColumn("low", F.lit(None).cast(LOW_TYPE))
+    texts = written_table(texts.withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for batch in batches for p in text_slices(batch, 1, SLICE_BYTES)):
+            keys, ids, ends = _tokens(part.column(1))
+            pairs, nth = np.unique(_pairs(keys, ids), return_inverse=True)
+            every, owner = np.concatenate((keys, pairs)), np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+            at, owner = np.concatenate((ids, nth + len(keys))), np.concatenate((owner, owner))
+            # All stored n-grams have at least the lowest level, so less than that is a false match.
+            asked = (_stored_levels(bits.value, every) < lowest)[at]
+            places = np.unique(owner[asked] * len(every) + at[asked])
+            columns = [part.column(0).take(pa.array(places // len(every))), pa.array(every.view(np.int64)[places % len(every)])]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "key"])
+
+    asked = texts.select("row", "text").mapInArrow(run, "row long, key long")
+    found = asked.join(_entries(counts).where(F.col("level") < lowest), "key")
+    low = found.groupBy("row").agg(F.collect_list(F.struct("key", "level")).alias("low"))
+    return texts.join(low, "row", "left").select("doc_id", "text", F.col("low").cast(LOW_TYPE))
+
+
+def _counter(bits: np.ndarray, lowest: int, low: pa.StructArray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the counts of keys, from the filter or else from ``low``."""
+    low_keys, first = np.unique(low.field("key").to_numpy().view(np.uint64), return_index=True)
+    low_levels = low.field("level").to_numpy()[first]
+
+    def counts(keys: np.ndarray) -> np.ndarray:
+        levels = _stored_levels(bits, keys)
+        levels[levels < lowest] = 0
+        if len(low_keys):
+            at = np.minimum(np.searchsorted(low_keys, keys), len(low_keys) - 1)
+            levels = np.where((levels == 0) & (low_keys[at] == keys), low_levels[at], levels)
+        return _level_counts(levels)
+
+    return counts
+
+
 def _frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
     """Keys and counts of the most frequent words, sorted by key, and their least count."""
     bucket = F.floor(F.log2(F.col("n").cast("double")) * 4 + 1e-9).cast("int")
@@ -158,27 +219,30 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     Tokens are the words, with ASCII letters in lower case, and one end per text, so a
     null or empty text has one token. Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens
     seen in training), ``train_tokens``, ``base_score`` (exact smoothed word counts) and
-    ``score`` (the filter's word and pair counts). With no training text every count is 0.
+    ``score`` (word and pair counts rounded to levels). With no training text every count is 0.
     Repeated rows stay repeated.
     """
     spark = docs.sparkSession
     counts = written_table(ngram_counts(training).where(f"size = 1 or n >= {LEAST_PAIR_COUNT}"), "ngram-counts")
     words = counts.where("size = 1")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    shared = spark.sparkContext.broadcast((build_filter(counts), *_frequent(words)[:2]))
+    lowest = lowest_stored_level(counts)
+    stored = spark.sparkContext.broadcast(build_filter(counts, lowest))
+    shared = spark.sparkContext.broadcast(_frequent(words)[:2])
     every = total + SMOOTHING * (distinct + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, frequent, exact = shared.value
+        frequent, exact = shared.value
         for part in (p for batch in batches for p in text_slices(batch, 1, SLICE_BYTES)):
             keys, ids, ends = _tokens(part.column(1))
             at = np.minimum(np.searchsorted(frequent, keys), max(len(frequent) - 1, 0))
             known = frequent[at] == keys if len(frequent) else np.zeros(len(keys), bool)
             count = np.where(known, exact[at], 0) if len(frequent) else np.zeros(len(keys))
             base = np.where(known, np.log10(count + SMOOTHING), 0)
-            word = stored_counts(bits, keys)
+            counted = _counter(stored.value, lowest, part.column(2).flatten())
+            word = counted(keys)
             before = np.concatenate(([0], ids[:-1]))
-            pair = np.minimum(stored_counts(bits, _pairs(keys, ids)), np.minimum(word[ids], word[before]))
+            pair = np.minimum(counted(_pairs(keys, ids)), np.minimum(word[ids], word[before]))
             single = (word + SMOOTHING) / every
             follows = np.where(word[before] > 0, pair / np.maximum(word[before], 1), single[ids])
             score = np.log10((1 - PAIR_WEIGHT) * single[ids] + PAIR_WEIGHT * follows)
@@ -196,7 +260,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_frequent", "part", "score", "rare"])
 
-    picked = docs.select("doc_id", F.col("text").cast("binary"))
+    picked = _with_low_levels(docs.select("doc_id", F.col("text").cast("binary")), counts, stored, lowest)
     kind = picked.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_tokens long, n_frequent long, part double, score double, rare array<long>"
     scored = written_table(picked.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")

@@ -36,6 +36,17 @@ def test_pairs_seen_in_training_raise_the_score(spark):
     assert sum(r.score for r in rows) > 0.7 * sum(r.base_score for r in rows)
 
 
+def test_score_is_the_same_if_the_filter_is_too_small(spark, monkeypatch):
+    rng = random.Random(14)
+    phrases = [sentence(rng, 12) for _ in range(60)]
+    texts = [" ".join(rng.choices(phrases, k=8)) + " " + sentence(rng, 20) for _ in range(60)]
+    docs, training = documents(spark, texts), documents(spark, texts[:50])
+    whole = [r.score for r in sorted(lm.score_documents(docs, training).collect())]
+    monkeypatch.setattr(lm, "FILTER_ROOM", 9000)
+    assert lm.lowest_stored_level(lm.ngram_counts(training)) > 2
+    assert np.allclose([r.score for r in sorted(lm.score_documents(docs, training).collect())], whole)
+
+
 def test_filter_never_misses_a_count(spark):
     rng = np.random.default_rng(6)
     keys, counts = rng.integers(-(2**62), 2**62, 5000), rng.integers(1, 10_000, 5000)
