@@ -37,8 +37,6 @@ MOST_FREQUENT = 1_000_000
 PAIR_WEIGHT = 0.3
 #: Added to every word count.
 SMOOTHING = 0.1
-#: Word pairs seen less often are not stored.
-LEAST_PAIR_COUNT = 2
 #: Text that a task works on at a time; its arrays take up to twenty times as much memory.
 SLICE_BYTES = 4 << 20
 LOW_TYPE = "array<struct<key:long,level:int>>"
@@ -96,7 +94,7 @@ def _segment_of(keys: np.ndarray) -> np.ndarray:
 def _entries(counts: DataFrame) -> DataFrame:
     """``(key, level)`` of ``counts(size, key, n)``."""
     level = F.floor(F.log(F.col("n").cast("double")) / float(np.log(LEVEL_RATIO)) + 1e-9).cast("int") + 1
-    return counts.where(f"size = 1 or n >= {LEAST_PAIR_COUNT}").select("key", level.alias("level"))
+    return counts.select("key", level.alias("level"))
 
 
 def lowest_stored_level(counts: DataFrame) -> int:
@@ -223,7 +221,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     Repeated rows stay repeated.
     """
     spark = docs.sparkSession
-    counts = written_table(ngram_counts(training).where(f"size = 1 or n >= {LEAST_PAIR_COUNT}"), "ngram-counts")
+    counts = written_table(ngram_counts(training), "ngram-counts")
     words = counts.where("size = 1")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     lowest = lowest_stored_level(counts)

@@ -36,6 +36,13 @@ def test_pairs_seen_in_training_raise_the_score(spark):
     assert sum(r.score for r in rows) > 0.7 * sum(r.base_score for r in rows)
 
 
+def test_pairs_seen_once_raise_the_score(spark):
+    words = [f"w{i}" for i in range(50)]
+    docs = documents(spark, [" ".join(words), " ".join(words[::-1])])
+    seen, turned = sorted(lm.score_documents(docs, docs.where("doc_id = 0")).collect())
+    assert seen.score > turned.score + 10
+
+
 def test_score_is_the_same_if_the_filter_is_too_small(spark, monkeypatch):
     rng = random.Random(14)
     phrases = [sentence(rng, 12) for _ in range(60)]
