@@ -1,7 +1,7 @@
 """Passages that occur more than once in a corpus, by a sparse suffix array.
 
 Only suffixes that start at content-selected places (minimisers) are retained, about one
-in six. All suffixes are sorted across the cluster by their first words, and each is
+in six. All suffixes are sorted across the cluster by a hash of their first words, and each is
 compared with its neighbours in that order: equal neighbours start a repeated passage.
 Matches that follow each other in a text are joined if all of them occur earlier in the
 corpus or none does, and each joined match is extended word by word to the left and to the
@@ -27,7 +27,7 @@ from basketlens.llm.sequences import run_hashes, window_minima
 
 #: Repeats of this many words are always found.
 LEAST_WORDS = 50
-#: Words by which suffixes are sorted and compared.
+#: Words whose hash suffixes are sorted and compared by.
 SUFFIX_WORDS = 40
 #: Words that choose a place; one of ``REACH + 1`` neighbouring places is always retained.
 GRAM_WORDS, REACH = 4, LEAST_WORDS - SUFFIX_WORDS
