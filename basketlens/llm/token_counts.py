@@ -26,7 +26,7 @@ from basketlens.llm.common import read_table, text_slices, written_table
 #: Most pieces, and most bytes of them, whose counts are sent to the workers.
 MOST_SHARED, MOST_SHARED_BYTES = 1 << 18, 8 << 20
 #: Text that a task works on at a time, and pieces that it tokenises at a time.
-SLICE_BYTES, PIECES_AT_ONCE = 8 << 20, 1 << 14
+SLICE_BYTES, PIECES_AT_ONCE = 4 << 20, 1 << 12
 #: Only a single space before a visible ASCII character is sure to start a token.
 SPACED_PIECES = re.compile(rb"(?= [!-~])")
 
@@ -52,11 +52,10 @@ def piece_cutter(definition: str) -> Callable[[bytes], list[bytes]]:
     return bytes.split if spaced == plain and parted == 2 * plain else SPACED_PIECES.split
 
 
-def piece_frequencies(docs: DataFrame, definition: str) -> DataFrame:
+def piece_frequencies(docs: DataFrame, cut: Callable[[bytes], list[bytes]]) -> DataFrame:
     """``(piece, n)``: every distinct piece of the texts and how often it occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cut = piece_cutter(definition)
         for part in (p for batch in batches for p in text_slices(batch, 0, SLICE_BYTES)):
             found: Counter[bytes] = Counter()
             for text in part.column(0):
@@ -71,6 +70,7 @@ def piece_tokens(pieces: DataFrame, definition: str) -> DataFrame:
     """``pieces(piece, n)`` with the number of ``tokens`` of each piece."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core.
         tokenizer = _tokenizer(definition)
         for part in (p for batch in batches for p in text_slices(batch, 0, SLICE_BYTES)):
             texts = part.column(0).cast(pa.string()).to_pylist()
@@ -108,12 +108,13 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     spark = docs.sparkSession
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
-    pieces = written_table(piece_tokens(piece_frequencies(docs, definition), definition), "piece-tokens")
+    cut = piece_cutter(definition)
+    pieces = written_table(piece_tokens(piece_frequencies(docs, cut), definition), "piece-tokens")
     frequent, least = _most_frequent(pieces)
     shared = spark.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cut, known = piece_cutter(definition), shared.value
+        known = shared.value
         for part in (p for batch in batches for p in text_slices(batch, 1, SLICE_BYTES)):
             totals, ends, rare, times = [], [0], [], []
             for text in part.column(1):
