@@ -36,30 +36,37 @@ class KdTree:
         self.boxes += 1
         return at
 
-    def within(self, vectors: np.ndarray, radius: int) -> Iterator[tuple[int, np.ndarray]]:
-        """``(box, places)``: the ``vectors`` that may be within L1 distance ``radius`` of a vector in the box.
+    def within(self, vectors: np.ndarray, more: int = 0, less: int = 0) -> Iterator[tuple[int, np.ndarray]]:
+        """``(box, places)``: the ``vectors`` that may be near one in the box.
 
-        With a radius of 0 these are the vectors in the box.
+        Near vectors exceed each other by at most ``more`` over all axes together, and fall
+        short by at most ``less``: their L1 distance is the sum of both at most. With neither these
+        are the vectors in the box.
         """
         lowest, highest = np.iinfo(np.int32).min, np.iinfo(np.int32).max
         low, high = (np.full(vectors.shape[1], edge, np.int64) for edge in (lowest, highest))
 
-        def visit(node: int, places: np.ndarray, away: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-            """``away``: the distances of the vectors at ``places`` from the node's box."""
+        def visit(node: int, places: np.ndarray, over: np.ndarray, under: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+            """``over`` and ``under``: how far the vectors at ``places`` exceed or fall short of the node's box."""
             split = self.splits[node]
             if isinstance(split, int):
                 yield split, places
                 return
-            axis, value, *children = split
+            axis, value, below, above = split
             at = vectors[places, axis].astype(np.int64)
-            before = np.maximum(low[axis] - at, 0) + np.maximum(at - high[axis], 0)
-            for child, edges, edge in zip(children, (high, low), (value, value + 1), strict=True):
-                kept_edge, edges[axis] = edges[axis], edge
-                now = away - before + np.maximum(low[axis] - at, 0) + np.maximum(at - high[axis], 0)
-                near = now <= radius
-                if near.any():
-                    yield from visit(child, places[near], now[near])
-                edges[axis] = kept_edge
+            now = over + np.maximum(at - value, 0) - np.maximum(at - high[axis], 0)
+            near = np.flatnonzero(now <= more)
+            if len(near):
+                edge, high[axis] = high[axis], value
+                yield from visit(below, places[near], now[near], under[near])
+                high[axis] = edge
+            now = under + np.maximum(value + 1 - at, 0) - np.maximum(low[axis] - at, 0)
+            near = np.flatnonzero(now <= less)
+            if len(near):
+                edge, low[axis] = low[axis], value + 1
+                yield from visit(above, places[near], over[near], now[near])
+                low[axis] = edge
 
         if len(vectors):
-            yield from visit(0, np.arange(len(vectors)), np.zeros(len(vectors), np.int64))
+            none = np.zeros(len(vectors), np.int64)
+            yield from visit(0, np.arange(len(vectors)), none, none)

@@ -25,7 +25,7 @@ from basketlens.llm.common import read_table, written_table
 from basketlens.llm.kd_tree import KdTree
 
 #: Words in a box that is searched as a whole, and in the boxes of its own tree.
-BOX_WORDS, INNER_WORDS = 4000, 24
+BOX_WORDS, INNER_WORDS = 16_000, 64
 #: About so many words lay out the upper levels, which have so many boxes at most.
 SAMPLE_WORDS, MOST_BOXES = 1 << 16, 1 << 14
 #: Letters compared at a time.
@@ -54,54 +54,52 @@ def _letter_counts(letters: np.ndarray, cut: int) -> np.ndarray:
     return np.minimum(np.bincount(places.ravel(), minlength=64 * len(letters)), 100).reshape(-1, 64).astype(np.int8)
 
 
-def _pairs_within(tree: KdTree, residents: np.ndarray, seekers: np.ndarray, radius: int, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places in ``residents`` and ``seekers`` to compare with each other, a bounded number at a time."""
-    homes = dict(tree.within(residents, 0))
-    for box, places in tree.within(seekers, radius):
-        if box in homes:
-            step = max(1, LETTERS_AT_ONCE // (len(homes[box]) * width))
-            for start in range(0, len(places), step):
-                yield homes[box], places[start : start + step]
+def _keys(letters: np.ndarray) -> np.ndarray:
+    """A number for each row of letters, the same for equal rows."""
+    powers = np.cumprod(np.full(letters.shape[1], 0x9E3779B97F4A7C15, np.uint64))
+    return letters.astype(np.uint64) @ powers
 
 
 def _one_replaced(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which rows of ``left`` and ``right`` differ in exactly one letter, as a table of all pairs."""
-    half = left.shape[1] // 2
-    found = np.zeros((len(left), len(right)), np.int32)
-    for part in (slice(0, half), slice(half, None)):
-        found += (left[:, None, part] != right[None, :, part]).sum(2, dtype=np.int32)
-    return found == 1
+    """In which rows the words of equal length differ in exactly one letter."""
+    return (left != right).sum(1) == 1
 
 
-def _one_added(short: np.ndarray, long: np.ndarray, late: bool) -> np.ndarray:
-    """Which rows of ``long`` are a row of ``short`` with one letter more, as a table of all pairs.
-
-    With ``late`` only pairs whose first halves differ, otherwise only those where they are equal.
-    """
-    half, length = short.shape[1] // 2, short.shape[1]
-    behind = late and (short[:, None, half:] == long[None, :, half + 1 :]).all(2)
-    same_start = (short[:, None, :half] == long[None, :, :half]).all(2)
-    found = behind & ~same_start if late else same_start
-    a, b = np.nonzero(found)
-    start = np.logical_and.accumulate(short[a] == long[b, :length], axis=1).sum(1)
-    end = np.logical_and.accumulate((short[a] == long[b, 1:])[:, ::-1], axis=1).sum(1)
-    found[a, b] = start + end >= length
-    return found
+def _one_added(short: np.ndarray, long: np.ndarray) -> np.ndarray:
+    """In which rows ``long`` is ``short`` with one letter more."""
+    start = np.logical_and.accumulate(short == long[:, :-1], axis=1).sum(1)
+    end = np.logical_and.accumulate((short == long[:, 1:])[:, ::-1], axis=1).sum(1)
+    return start + end >= short.shape[1]
 
 
 def _near_pairs(residents: np.ndarray, seekers: np.ndarray, role: int, tree: KdTree) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places of near words in ``residents`` and ``seekers``, given as letters, each pair once."""
-    length = residents.shape[1]
-    longer = role in (LONGER, LONGER_LATE)
-    counts = _letter_counts(residents, length // 2)
-    seeking = _letter_counts(seekers, length // 2 + (role == LONGER_LATE))
-    for at_home, places in _pairs_within(tree, counts, seeking, 1 if longer else 2, length):
-        one, other = residents[at_home], seekers[places]
-        a, b = np.nonzero(_one_added(one, other, role == LONGER_LATE) if longer else _one_replaced(one, other))
-        a, b = at_home[a], places[b]
-        # Residents meet each other twice.
-        once = a < b if role == RESIDENT else slice(None)
-        yield a[once], b[once]
+    """Places of near words in ``residents`` and ``seekers``, given as letters, each pair once.
+
+    One edit leaves the first or the last half as it is, so letters are only compared where a half is equal.
+    """
+    length, longer, late = residents.shape[1], role in (LONGER, LONGER_LATE), role == LONGER_LATE
+    half = length // 2
+    homes = dict(tree.within(_letter_counts(residents, half)))
+    start, end = _keys(residents[:, :half])[:, None], _keys(residents[:, half:])[:, None]
+    seeking_start, seeking_end = _keys(seekers[:, :half]), _keys(seekers[:, half + late :])
+    most = max(1, LETTERS_AT_ONCE // length)
+    for box, places in tree.within(_letter_counts(seekers, half + late), 1, 0 if longer else 1):
+        home = homes.get(box, places[:0])
+        for at in range(0, len(places), max(1, most // max(len(home), 1))):
+            some = places[at : at + max(1, most // max(len(home), 1))]
+            same_start = start[home] == seeking_start[some]
+            if longer and not late:
+                possible = same_start
+            else:
+                same_end = end[home] == seeking_end[some]
+                possible = same_end & ~same_start if late else same_end ^ same_start
+            a, b = np.nonzero(possible)
+            a, b = home[a], some[b]
+            # Residents meet each other twice.
+            once = a < b if role == RESIDENT else slice(None)
+            a, b = a[once], b[once]
+            near = (_one_added if longer else _one_replaced)(residents[a], seekers[b])
+            yield a[near], b[near]
 
 
 def _search_box(table: pa.Table) -> pa.Table:
@@ -118,15 +116,17 @@ def _search_box(table: pa.Table) -> pa.Table:
             for a, b in _near_pairs(residents, _letters(words.take(pa.array(there))), kind, tree):
                 found.append((home[a], there[b]))
     a, b = map(np.concatenate, zip(*found, strict=True))
-    row, near = np.concatenate((a, b)), np.concatenate((b, a))
+    used, row = np.unique(np.concatenate((a, b)), return_inverse=True)
+    near = np.roll(row, len(a))
     # A word may be there several times; places in the sorted distinct words stand for all of them.
-    distinct, place = np.unique(words.to_numpy(zero_copy_only=False), return_inverse=True)
-    counts = table["n"].to_numpy()[near]
-    order = np.lexsort((place[near], -counts, place[row]))
-    word, first, total = np.unique(place[row][order], return_index=True, return_counts=True)
+    distinct, place = np.unique(words.take(pa.array(used)).to_numpy(zero_copy_only=False), return_inverse=True)
+    counts = table["n"].to_numpy()[used][near]
+    word, near = place[row], place[near]
+    order = np.lexsort((near, -counts, word))
+    kept, first, total = np.unique(word[order], return_index=True, return_counts=True)
     best = order[first]
-    columns = [pa.array(distinct[word], pa.string()), pa.array(total, pa.int64()), pa.array(distinct[place[near[best]]], pa.string())]
-    return pa.table([*columns, pa.array(counts[best], pa.int64())], ["word", "n_near", "form", "form_n"])
+    texts = [pa.array(distinct[places], pa.string()) for places in (kept, near[best])]
+    return pa.table([texts[0], pa.array(total, pa.int64()), texts[1], pa.array(counts[best], pa.int64())], ["word", "n_near", "form", "form_n"])
 
 
 def _upper_trees(words: DataFrame) -> dict[int, KdTree]:
@@ -152,10 +152,10 @@ def _dealt(words: DataFrame) -> DataFrame:
         trees, letters = shared.value, _letters(words)
         vectors = _letter_counts(letters, length // 2)
         home = np.zeros(len(words), np.int64)
-        for box, places in trees[length].within(vectors, 0):
+        for box, places in trees[length].within(vectors):
             home[places] = box
             yield length, box, RESIDENT, places
-        for box, places in trees[length].within(vectors, 2):
+        for box, places in trees[length].within(vectors, 1, 1):
             # Of two near words in different boxes only one visits the other.
             yield length, box, VISITOR, places[home[places] < box]
         if length - 1 in trees:
