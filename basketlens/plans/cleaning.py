@@ -106,13 +106,15 @@ def product_rules(rows: DataFrame) -> RuleSet:
     )
 
 
-def order_rules(rows: DataFrame, mean_value: Column | None = None) -> RuleSet:
+def order_rules(rows: DataFrame, mean_value: Column | None = None, order_time: Column | None = None) -> RuleSet:
     """Orders: default ids and text, mean amount in cents, strict dates, payment and delivery text.
 
     ``mean_value`` replaces the mean of ``rows`` when the statistic is kept elsewhere,
-    as in the order stream, where it covers every row received so far.
+    as in the order stream, where it covers every row received so far. ``order_time`` reads
+    the order's time where ``order_date`` in one of the usual forms is not all there is.
     """
-    order_time = parse_order_time("order_date")
+    if order_time is None:
+        order_time = parse_order_time("order_date")
     if mean_value is None:
         mean_value = column_mean(rows, "order_value")
     value = round_places(F.coalesce(_number("order_value"), mean_value), 2)
@@ -192,6 +194,22 @@ def rejected_orders(raw: DataFrame) -> DataFrame:
     return order_rules(distinct_rows(raw)).rejected()
 
 
+def recover_orders(raw: DataFrame, formats: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rejected orders, read again with further date ``formats``: those recovered, and the rest.
+
+    A format such as ``dd/MM/yyyy`` has to fit the whole text and give a real date; the first
+    that does wins. Recovered rows are cleaned like all others, at midnight of their date; the
+    rest keep their raw values and reason.
+    """
+    text = F.col("order_date")
+    tries = [F.when(F.length(text) == len(f), F.try_to_date(text, f)).cast("timestamp_ntz") for f in formats]
+    read_again = F.coalesce(*tries, F.lit(None).cast("timestamp_ntz"))
+    rules = order_rules(distinct_rows(raw), order_time=F.when(parse_order_time("order_date").isNull(), read_again))
+    unread = parse_order_time("order_date").isNull()
+    left = RuleSet(rules.rows.where(unread), rules.cleaned, rules.reason)
+    return rules.kept(), left.rejected()
+
+
 def rejected_reviews(raw: DataFrame) -> DataFrame:
     """Deduplicated review rows dropped for a rating outside 1 to 5, raw values kept."""
     return review_rules(distinct_rows(raw)).rejected()

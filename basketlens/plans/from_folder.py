@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketlens import functions as fx
 from basketlens.operators import dedup, impute
-from basketlens.plans import cleaning, reports
+from basketlens.plans import cleaning, customer_history, reports
 from basketlens.sources import tables as src
 
 # Names under which the raw tables are reported: the export's own file names.
@@ -383,6 +383,13 @@ def list_workbook_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return wb.workbook_sheets(wb.decode_workbooks(_workbook_files(spark, folder))).orderBy("file_name", "position")
 
 
+def catalog_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of every sheet in the export workbooks, with the kinds of values it holds."""
+    from basketlens.sources import workbooks as wb
+
+    return wb.column_catalog(wb.decode_workbooks(_workbook_files(spark, folder)))
+
+
 def workbook_orders_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return every data row of the files' orders sheets, typed, with file and row number."""
     from basketlens.schemas import RAW_TYPES, REQUIRED_COLUMNS
@@ -420,3 +427,59 @@ def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def payment_delivery_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, revenue and order share per payment method and delivery status."""
     return reports.payment_delivery_mix(_clean(spark, folder, "orders"))
+
+
+def category_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: products, prices and stock value beside orders and revenue."""
+    return reports.category_performance(_clean(spark, folder, "products"), _clean(spark, folder, "orders"))
+
+
+def review_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Per word used in reviews: how many reviews use it and how they rate."""
+    written = _raw(spark, folder, "reviews").withColumn("written", F.col("review_text").isNotNull())
+    return reports.review_words(cleaning.clean_reviews(written).where("written"))
+
+
+def product_review_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: review count, mean rating and share of low ratings."""
+    return reports.product_review_summary(_clean(spark, folder, "products"), _clean(spark, folder, "reviews"))
+
+
+def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: the number of orders and the median days between them."""
+    return customer_history.repeat_purchase_interval(_clean(spark, folder, "orders"))
+
+
+def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: how many customers moved from one segment to another."""
+    return customer_history.segment_migration(_clean(spark, folder, "orders"))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of first order: the share of customers who order again in later months, and their spend."""
+    return customer_history.cohort_retention(_clean(spark, folder, "orders"))
+
+
+def churn_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: the forecast probability of placing no order in the last 91 days."""
+    from basketlens.plans import churn_forecast as forecast
+
+    return forecast.churn_forecast(_clean(spark, folder, "orders"), f"{output_root(spark)}/churn_model")
+
+
+def reprocess_rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected orders recovered by reading their dates as DD/MM/YYYY, then as MM/DD/YYYY."""
+    from basketlens.plans import jobs
+
+    root = f"{output_root(spark)}/reprocessed"
+    raw = _raw(spark, folder, "orders")
+    jobs.clean_and_save(spark, {"orders": raw}, root)
+    return jobs.reprocess_rejected_orders(spark, raw, root, ["dd/MM/yyyy", "MM/dd/yyyy"])
+
+
+def publish_dashboard_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the dashboard table: every cleaned order with what is known of its customer."""
+    from basketlens.plans import jobs
+
+    orders, customers = _clean(spark, folder, "orders"), _clean(spark, folder, "customers")
+    return jobs.publish_dashboard_orders(spark, orders, customers, output_root(spark))

@@ -77,6 +77,31 @@ def clean_and_save(spark: SparkSession, raw: dict[str, DataFrame], root: str) ->
     return spark.createDataFrame(sizes, _SIZE_SCHEMA)
 
 
+def reprocess_rejected_orders(spark: SparkSession, raw_orders: DataFrame, root: str, formats: list[str]) -> DataFrame:
+    """Read the rejected orders under ``root`` again with further date formats, and return those recovered.
+
+    Works on the output of ``clean_and_save``. Recovered orders go to ``root/recovered_orders``,
+    which ``complete_orders`` reads together with ``root/orders``; the others stay in
+    ``root/rejected_orders_left``. Both are written anew from all rejected orders each time, so
+    another run adds nothing twice and the large table is never rewritten.
+    """
+    recovered, left = cleaning.recover_orders(raw_orders, formats)
+    save_table(left, root, "rejected_orders_left")
+    return spark.read.parquet(save_table(recovered, root, "recovered_orders"))
+
+
+def complete_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned orders under ``root``, with those recovered from the rejected ones."""
+    root = root.rstrip("/")
+    recovered = [f"{root}/recovered_orders"] if path_exists(spark, f"{root}/recovered_orders/_SUCCESS") else []
+    return spark.read.parquet(f"{root}/orders", *recovered)
+
+
+def publish_dashboard_orders(spark: SparkSession, orders: DataFrame, customers: DataFrame, root: str) -> DataFrame:
+    """Write the dashboard table to ``root/dashboard_orders``, replacing earlier output, and return it."""
+    return spark.read.parquet(save_table(reports.dashboard_orders(orders, customers), root, "dashboard_orders"))
+
+
 def save_dataset(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Save each table under its name, read it back, and confirm the round trip.
 

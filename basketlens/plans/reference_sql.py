@@ -370,3 +370,71 @@ UNION ALL SELECT '05_review_rating_insights', count(*) FROM ({RATING_INSIGHTS})
 UNION ALL SELECT '06_customer_ltv', count(*) FROM ({CUSTOMER_LTV})
 UNION ALL SELECT '07_churn_analysis', count(*) FROM ({CHURN_STATUS})
 """
+
+REPEAT_PURCHASE_INTERVAL = f"""
+WITH o AS ({CLEAN_ORDERS}),
+placed AS (SELECT DISTINCT customer_id, order_date, order_id FROM o WHERE order_id <> 0
+           UNION ALL SELECT customer_id, order_date, order_id FROM o WHERE order_id = 0),
+gaps AS (SELECT customer_id, floor(epoch(order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date)) / 86400) AS days FROM placed)
+SELECT customer_id, count(*) AS orders, median(days) AS median_days FROM gaps GROUP BY customer_id
+"""
+
+# The segmentation is worked out anew for every month, over all orders before its end.
+SEGMENT_MIGRATION = f"""
+WITH o AS ({CLEAN_ORDERS}),
+months AS (SELECT month, row_number() OVER (ORDER BY month) AS n FROM (SELECT DISTINCT CAST(date_trunc('month', order_date) AS DATE) AS month FROM o)),
+facts AS (SELECT m.month, m.n, o.customer_id, count(*) AS f, max(o.order_date) AS last_order,
+                 max(max(o.order_date)) OVER (PARTITION BY m.month) AS now
+          FROM months m JOIN o ON o.order_date < m.month + INTERVAL 1 MONTH GROUP BY m.month, m.n, o.customer_id),
+days AS (SELECT *, floor(epoch(now - last_order) / 86400) AS r FROM facts),
+placed AS (SELECT *, CASE WHEN r > 90 THEN 'Lost' WHEN r < 60 AND f >= 2 THEN 'Loyal' ELSE 'Regular' END AS segment FROM days)
+SELECT b.month, coalesce(a.segment, 'New') AS from_segment, b.segment AS to_segment, count(*) AS customers
+FROM placed b LEFT JOIN placed a ON a.customer_id = b.customer_id AND a.n = b.n - 1 GROUP BY ALL
+"""
+
+COHORT_RETENTION = f"""
+WITH o AS ({CLEAN_ORDERS}),
+c AS (SELECT customer_id, date_trunc('month', min(order_date)) AS cohort FROM o GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS size FROM c GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort, CAST(datediff('month', cohort, order_date) AS INTEGER) AS months_since,
+       count(DISTINCT customer_id) AS customers, count(DISTINCT customer_id) / any_value(size) AS retention,
+       {_amount(f"sum({_cents('order_value')})")} AS order_value
+FROM o JOIN c USING (customer_id) JOIN sizes USING (cohort) GROUP BY ALL
+"""
+
+_SLASHED_DATE = (
+    "(CASE WHEN regexp_full_match(order_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN "
+    "try_strptime(order_date, ['%d/%m/%Y', '%m/%d/%Y']) END)"
+)
+RECOVERED_ORDERS = CLEAN_ORDERS.replace(_ORDER_TIME, _SLASHED_DATE)
+
+DASHBOARD_ORDERS = f"""
+WITH p AS (SELECT *, {AGE_GROUP} AS Age_Group FROM ({CLEAN_CUSTOMERS})
+           QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY signup_at DESC, age DESC, city DESC, gender DESC) = 1)
+SELECT o.* EXCLUDE (loaded_at), gender, city, Age_Group, Segment, Status, CLV_Category FROM ({CLEAN_ORDERS}) o
+LEFT JOIN p USING (customer_id) JOIN ({RFM_SEGMENTATION}) USING (customer_id)
+JOIN ({CHURN_STATUS}) s USING (customer_id) JOIN ({CUSTOMER_LTV}) v USING (customer_id)
+"""
+
+CATEGORY_PERFORMANCE = f"""
+WITH p AS (SELECT category, count(*) AS products, avg(price) AS mean_price, sum({_cents('price')}::HUGEINT * stock::HUGEINT) AS cents
+           FROM ({CLEAN_PRODUCTS}) GROUP BY category),
+o AS (SELECT product_category AS category, count(*) AS orders, sum({_cents('order_value')}) AS cents FROM ({CLEAN_ORDERS}) GROUP BY 1)
+SELECT category, coalesce(products, 0) AS products, mean_price, {_amount('coalesce(p.cents, 0)')} AS stock_value,
+       coalesce(orders, 0) AS orders, {_amount('coalesce(o.cents, 0)')} AS order_value
+FROM p FULL JOIN o USING (category)
+"""
+
+REVIEW_WORDS = f"""
+WITH r AS (SELECT rating_used AS rating, list_distinct(regexp_extract_all(lower(review_text), '[\\p{{L}}\\p{{M}}]+')) AS words
+           FROM ({REVIEWS_ANNOTATED}) WHERE rating_used BETWEEN 1 AND 5 AND review_text IS NOT NULL)
+SELECT word, count(*) AS reviews, avg(rating) AS mean_rating, avg((rating <= 2)::INT) AS low_share
+FROM (SELECT rating, unnest(words) AS word FROM r) GROUP BY word
+"""
+
+PRODUCT_REVIEW_SUMMARY = f"""
+WITH r AS (SELECT product_id, count(*) AS reviews, avg(rating) AS mean_rating, avg((rating <= 2)::INT) AS low_share
+           FROM ({CLEAN_REVIEWS}) GROUP BY product_id)
+SELECT product_id, product_name, category, coalesce(reviews, 0) AS reviews, mean_rating, low_share
+FROM ({CLEAN_PRODUCTS}) LEFT JOIN r USING (product_id)
+"""

@@ -485,3 +485,73 @@ def payment_delivery_mix(orders: DataFrame) -> DataFrame:
         cents_to_amount("cents").alias("order_value"),
         _share(F.col("orders").cast("double"), total.cast("double")).alias("Percent_of_Orders"),
     ).orderBy(F.desc("orders"), "payment_method", "delivered")
+
+
+def dashboard_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every cleaned order with its customer's demographics, segment, churn status and value tier.
+
+    If several customer rows share an id, the latest by ``signup_at`` counts, on a tie that with
+    the highest age, then the last city and gender. Orders meet one row per customer, so none is
+    lost or repeated.
+    """
+    facts = reliable_checkpoint(customer_facts(orders))
+    latest = F.max(F.struct("signup_at", "age", "city", "gender")).alias("row")
+    people = customers.groupBy("customer_id").agg(latest).select(
+        "customer_id", "row.gender", "row.city", age_group("row.age").alias("Age_Group")
+    )
+    known = (
+        rfm_from_facts(facts).select("customer_id", "Segment")
+        .join(churn_from_facts(facts).select("customer_id", "Status"), "customer_id")
+        .join(ltv_from_facts(facts).select("customer_id", "CLV_Category"), "customer_id")
+        .join(people, "customer_id", "left")
+    )
+    own = ["order_id", "customer_id", "order_date", "product_category", "order_value", "payment_method", "delivered"]
+    added = ["gender", "city", "Age_Group", "Segment", "Status", "CLV_Category"]
+    return orders.select(*own).join(known, "customer_id").select(*own, *added)
+
+
+def category_performance(products: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per category: products, their mean price and stock value beside orders and revenue."""
+    stocked = products.groupBy(F.col("category")).agg(
+        F.count("*").alias("products"),
+        (F.sum(to_cents("price").cast("decimal(38,0)")).cast("double") / (F.count("*") * 100)).alias("mean_price"),
+        F.sum(to_cents("price").cast("decimal(19,0)") * F.col("stock").cast("decimal(19,0)")).alias("stock_cents"),
+    )
+    sold = orders.groupBy(F.col("product_category").alias("category")).agg(
+        F.count("*").alias("orders"), F.sum(to_cents("order_value")).alias("cents")
+    )
+    zero = F.lit(0).cast("long")
+    return stocked.join(sold, "category", "full").select(
+        "category",
+        F.coalesce("products", zero).alias("products"),
+        "mean_price",
+        cents_to_amount(F.coalesce("stock_cents", zero)).alias("stock_value"),
+        F.coalesce("orders", zero).alias("orders"),
+        cents_to_amount(F.coalesce("cents", zero)).alias("order_value"),
+    ).orderBy("category")
+
+
+def _review_figures(reviews: DataFrame, key: str) -> DataFrame:
+    """Per value of ``key``: reviews, mean rating and the share of ratings of 2 or less."""
+    tenths = F.rint(F.col("rating") * 10).cast("long")
+    return reviews.groupBy(key).agg(
+        F.count("*").alias("reviews"),
+        (F.sum(tenths) / (F.count("*") * 10)).alias("mean_rating"),
+        (F.count(F.when(F.col("rating") <= 2, 1)) / F.count("*")).alias("low_share"),
+    )
+
+
+def review_words(reviews: DataFrame) -> DataFrame:
+    """Per word of cleaned reviews: how many reviews use it and how they rate.
+
+    Words are runs of letters and combining marks in any script, in lower case.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower("review_text"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))
+    return _review_figures(reviews.select("rating", F.explode(words).alias("word")), "word")
+
+
+def product_review_summary(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Every cleaned product row with its id's review count, mean rating and share of low ratings."""
+    joined = products.join(_review_figures(reviews, "product_id"), "product_id", "left")
+    count = F.coalesce("reviews", F.lit(0).cast("long")).alias("reviews")
+    return joined.select("product_id", "product_name", "category", count, "mean_rating", "low_share")

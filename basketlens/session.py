@@ -56,6 +56,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place))
 
 
+def complete_outputs(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Names of the tables in ``folder`` that match ``pattern`` and were written to the end."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}/_SUCCESS")
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
+    return [mark.getPath().getParent().getName() for mark in found or []]
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the checkpoint folder and cut its lineage.
 

@@ -57,6 +57,12 @@ CASES = {
     "conflicting_order_ids": sql.CONFLICTING_ORDER_IDS,
     "monthly_category_revenue": sql.MONTHLY_CATEGORY_REVENUE,
     "payment_delivery_mix": sql.PAYMENT_DELIVERY_MIX,
+    "repeat_purchase_interval": sql.REPEAT_PURCHASE_INTERVAL,
+    "segment_migration": sql.SEGMENT_MIGRATION,
+    "cohort_retention": sql.COHORT_RETENTION,
+    "category_performance": sql.CATEGORY_PERFORMANCE,
+    "review_words": sql.REVIEW_WORDS,
+    "product_review_summary": sql.PRODUCT_REVIEW_SUMMARY,
 }
 
 
@@ -79,6 +85,8 @@ JOB_CASES = {
     "run_all_reports": sql.REPORT_ROW_COUNTS,
     "resume_reports": sql.REPORT_ROW_COUNTS,
     "scan_table": sql.CLEAN_ORDERS,
+    "reprocess_rejected_orders": sql.RECOVERED_ORDERS,
+    "publish_dashboard_orders": sql.DASHBOARD_ORDERS,
 }
 
 

@@ -243,3 +243,79 @@ def test_export_files_are_loaded_or_reported_once(spark):
     sizes = {(r.file_name, r.sheet): r.rows for r in wb.sheet_sizes(decoded).collect()}
     orders = q.workbook_orders_sheet(spark, folder).groupBy("file_name").count().collect()
     assert {r.file_name: r["count"] for r in orders} == {f: n for (f, s), n in sizes.items() if s == "orders"}
+
+
+def _damaged(book: bytes) -> bytes:
+    """The workbook with one compressed part overwritten."""
+    packed, buf = zipfile.ZipFile(io.BytesIO(book)), io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for name in packed.namelist():
+            z.writestr(name, packed.read(name))
+    data = bytearray(buf.getvalue())
+    part = zipfile.ZipFile(io.BytesIO(data)).getinfo("xl/workbook.xml")
+    start = part.header_offset + 30 + len(part.filename)
+    data[start : start + part.compress_size] = b"\xff" * part.compress_size
+    return bytes(data)
+
+
+def _encrypted(book: bytes) -> bytes:
+    """The workbook with all members marked as encrypted."""
+    data = bytearray(book)
+    for mark, flags in ((b"PK\x03\x04", 6), (b"PK\x01\x02", 8)):
+        at = data.find(mark)
+        while at >= 0:
+            data[at + flags] |= 1
+            at = data.find(mark, at + 4)
+    return bytes(data)
+
+
+def test_damaged_files_do_not_stop_the_load(spark, tmp_path):
+    from basketlens.plans import ingest
+
+    good = make_workbook([("orders", ORDERS)])
+    files = [("good", good), ("damaged", _damaged(good)), ("encrypted", _encrypted(good))]
+    loaded = ingest.ingest_workbooks(spark, spark.createDataFrame(files, "file_name string, content binary"), str(tmp_path))
+    assert [tuple(r) for r in loaded.collect()] == [("good", "orders", 4, 7)]
+    assert sorted(r.file_name for r in spark.read.parquet(f"{tmp_path}/_errors").collect()) == ["damaged", "encrypted"]
+
+
+def test_impossible_date_numbers_stay_numbers():
+    cells = "".join(f'<c s="1"><v>{value}</v></c>' for value in ("1e300", "-5", "2958466", "45658"))
+    book = _with_parts(make_workbook([("orders", [])]), styles=STYLES)
+    book = _with_parts(book, **{"worksheets/sheet1": _sheet(f"<row/><row>{cells}</row>")})
+    row = read_workbook(book)[0].rows[0][1]
+    assert [row[i].text for i in range(1, 5)] == ["1e300", "-5", "2958466", "2025-01-01"]
+
+
+def test_catalog_counts_values_by_kind(spark):
+    head = '<c t="str"><v>a</v></c>' * 3 + '<c r="E1" t="str"><v>A</v></c><c r="F1" t="str"><v>a.1</v></c>'
+    values = '<c><v>1</v></c><c t="b"><v>1</v></c><c s="1"><v>45658</v></c><c t="inlineStr"><is><t></t></is></c><c t="e"><v>#N/A</v></c>'
+    more = '<c><v>2.5</v></c><c/><c t="str"><v>x</v></c><c r="H3" t="inlineStr"><is><t>end</t></is></c>'
+    book = _with_parts(make_workbook([("s", []), ("empty", [])]), styles=STYLES)
+    book = _with_parts(book, **{"worksheets/sheet1": _sheet(f"<row>{head}</row><row>{values}</row><row>{more}</row>")})
+    files = spark.createDataFrame([("f", book), ("bad", b"?")], "file_name string, content binary")
+    found = sorted(tuple(r)[2:] for r in wb.column_catalog(wb.decode_workbooks(files)).collect())
+    assert found == [
+        (1, "a", 2, 0, 0, 0), (2, "a.2", 0, 1, 0, 0), (3, "a.3", 0, 0, 1, 1), (4, "Unnamed: 3", 0, 0, 0, 1),
+        (5, "A", 0, 0, 0, 0), (6, "a.1", 0, 0, 0, 0), (7, "Unnamed: 6", 0, 0, 0, 0), (8, "Unnamed: 7", 0, 0, 0, 1),
+    ]
+
+
+def test_export_stream_tells_date_cells_from_text(spark, tmp_path):
+    """Made-up orders; the same rows arrive in several files, batches and forms of date."""
+    from basketlens.streaming.exports import ExportStream
+
+    head = "".join(f'<c t="str"><v>{name}</v></c>' for name in ORDERS[0])
+    rest = '<c t="str"><v>Toys</v></c><c><v>5</v></c>'
+    rows = f'<row>{head}</row><row><c><v>1</v></c><c><v>2</v></c><c s="2"><v>45658.5000001</v></c>{rest}</row>'
+    text = f'<row><c><v>1</v></c><c><v>2</v></c><c t="str"><v>2025-01-01 12:00:00</v></c>{rest}</row>'
+    dated = _with_parts(make_workbook([("orders", [])]), styles=STYLES)
+    dated = _with_parts(dated, **{"worksheets/sheet1": _sheet(rows + text + text)})
+    batches = [[("a", dated), ("x", b"")], [], [("b", dated), ("y", b"1,2"), ("c", make_workbook([("Orders", ORDERS)]))]]
+    stream = ExportStream(spark, str(tmp_path), compact_every=2)
+    for i, files in enumerate(batches):
+        for _ in range(2):  # The second time as after a stop before the batch was committed.
+            stream.process_batch(spark.createDataFrame(files, "file_name string, content binary"), i)
+    found = sorted(r.order_date.isoformat(timespec="milliseconds") for r in stream.clean_orders().collect())
+    assert found == ["2025-01-01T12:00:00.000", "2025-01-01T12:00:00.009"]
+    assert sorted(r.file_name for r in stream.errors().collect()) == ["x", "y"]
