@@ -4,6 +4,10 @@ Every paragraph earns points for its length and commas and passes them on to its
 ancestors, less with each level. An element's points are discounted by the share of its
 text that is links. The best element is the container of the article; siblings that
 score well or read like paragraphs belong to it too.
+
+Elements named as menus, comments and the like are set aside first, and so are forms. Names
+mislead, though: themes call the frame of a whole page a sidebar wrap, and some sites put all of a
+page into a form. If the article is not among what is left, the one that holds it is taken back.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ INLINE = frozenset(
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that never hold article text.
-OUTSIDE = frozenset("head nav footer aside form button select svg dialog menu object audio video canvas".split())
+OUTSIDE = frozenset("head nav footer aside button select label legend svg dialog menu object audio video canvas".split())
 #: Words in class, id or role names that mark menus, notices, adverts, comments and the like.
 OUTSIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertisements advertising sponsor sponsored promo promotion banner cookie"
@@ -34,6 +38,9 @@ OUTSIDE_NAMES = frozenset(
     " complementary contentinfo footer masthead comment comments disqus respond reply replies share sharing social"
     " related recommended newsletter subscribe subscription signup login search pagination pager toolbar widget".split()
 )
+COMMENT_NAMES = frozenset("comment comments disqus respond reply replies".split())
+#: Names that tell a state or topic of an element, not what it is.
+STATE_NAME = re.compile(r"(no|has|with|without|is|category|tag)[-_].*|.*[-_](open|closed|on|off|enabled|disabled|wrap|wrapper)", re.IGNORECASE)
 ARTICLE = frozenset(("article", "main"))
 #: Open elements that a new one of the same set closes: list items, table parts, options.
 CLOSED_BY_NEXT = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
@@ -53,24 +60,21 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 LEVELS = 5
 
 
-def _is_outside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in OUTSIDE or (tag == "header" and not in_article):
-        return True
-    if not attributes.strip() or tag in ("html", "body", *ARTICLE) and not NAMES.search(attributes):
-        return False
-    if HIDDEN.search(attributes):
-        return True
-    words = {w.lower() for value in NAMES.findall(attributes) for w in NAME_WORD.findall(value)}
-    if tag in ("html", "body", "main"):
-        return False
-    return bool(words & OUTSIDE_NAMES) or (not in_article and "header" in words)
+def _names(attributes: str) -> set[str]:
+    """The words in an element's names, without names that only tell its state."""
+    names = (name for value in NAMES.findall(attributes) for name in value.strip("\"'").split())
+    return {word.lower() for name in names if not STATE_NAME.fullmatch(name) for word in NAME_WORD.findall(name)}
 
 
 class _Tree:
-    """Elements of a page in document order, and the text blocks they hold."""
+    """Elements of a page in document order, and the text blocks they hold.
+
+    ``doubt`` is the innermost element around each that is set aside for its name, 0 if none.
+    """
 
     def __init__(self) -> None:
         self.parent, self.tag, self.outside, self.in_article = [-1], ["#page"], [False], [False]
+        self.doubt, self.comments = [0], set[int]()
         self.blocks: list[tuple[int, str, int]] = []
         self.open = [0]
         self.pieces: list[str] = []
@@ -113,8 +117,20 @@ class _Tree:
         above = self.open[-1]
         self.parent.append(above)
         self.tag.append(tag)
-        self.outside.append(self.outside[above] or _is_outside(tag, attributes, self.in_article[above]))
-        self.in_article.append(self.in_article[above] or tag in ARTICLE)
+        in_article = self.in_article[above]
+        outside = tag in OUTSIDE or (tag == "header" and not in_article)
+        doubt = self.doubt[above]
+        if not outside and tag not in ("html", "body") and (attributes or tag == "form"):
+            words = _names(attributes)
+            if tag == "form" or (tag != "main" and (words & OUTSIDE_NAMES or ("header" in words and not in_article))):
+                # Within a line of text there is no article to lose.
+                outside, doubt = tag in INLINE, len(self.tag) - 1
+            if words & COMMENT_NAMES:
+                self.comments.add(len(self.tag) - 1)
+            outside = outside or HIDDEN.search(attributes) is not None
+        self.outside.append(self.outside[above] or outside)
+        self.doubt.append(doubt)
+        self.in_article.append(in_article or tag in ARTICLE)
         self.open.append(len(self.tag) - 1)
         self.links += tag == "a"
 
@@ -124,6 +140,33 @@ class _Tree:
         self.close((tag,), frozenset())
 
 
+    def drop_doubtful(self) -> None:
+        """Remove what was set aside for its name, but for the element that holds the article."""
+        if not any(not self.doubt[holder] and self.in_article[holder] for holder, _, _ in self.blocks):
+            text = [0] * len(self.tag)
+            for holder, block, links in self.blocks:
+                if links < len(block) / 2 and self.tag[holder] not in HEADINGS:
+                    text[self.doubt[holder]] += len(block)
+            headed = {self.doubt[node] for node, tag in enumerate(self.tag) if tag in ("h1", "main")}
+            anchored = headed | {self.doubt[node] for node, tag in enumerate(self.tag) if tag == "article"}
+            for node in sorted((n for n, size in enumerate(text) if n and size > text[0]), key=lambda n: -text[n]):
+                # Comments may be articles of their own, so only a headline tells that they are more.
+                comments = node in self.comments
+                if node in (headed if comments else anchored) or (not comments and text[node] > 4 * text[0]):
+                    self._take_back(node)
+                    break
+        self.blocks = [block for block in self.blocks if not self.doubt[block[0]]]
+        self.outside = [outside or doubt > 0 for outside, doubt in zip(self.outside, self.doubt, strict=True)]
+
+    def _take_back(self, node: int) -> None:
+        """Free ``node`` and everything around it from doubt."""
+        freed = {node}
+        while self.parent[node] >= 0:
+            node = self.parent[node]
+            freed.add(self.doubt[node])
+        self.doubt = [0 if doubt in freed else doubt for doubt in self.doubt]
+
+
 def _parsed(page: str) -> _Tree:
     tree, at = _Tree(), 0
     while found := TAG.search(page, at):
@@ -146,6 +189,7 @@ def _parsed(page: str) -> _Tree:
     if at < len(page):
         tree.text(page[at:])
     tree.end_block()
+    tree.drop_doubtful()
     return tree
 
 

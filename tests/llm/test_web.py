@@ -66,6 +66,16 @@ LONG = "A sentence that is long enough, with commas, to count as a paragraph of
         (f"<article><p>{LONG}</p><div class='comments'><p>{LONG} I disagree.</p></div></article>", LONG),
         (f"<script>var t='</p>';</script><article><p>{LONG}<!-- no --></p></article><a title=\"x > y", LONG),
         ("<article><p>Short.</p></article>", "Short."),
+        # Names and forms around or on the article itself.
+        (f"<div class='content-sidebar-wrap'><article><p>{LONG}</p></article><div class=sidebar><p>{LONG} No.</p></div></div>", LONG),
+        (f"<div class='layout-sidebar'><div class='x-menu'><h1>T</h1><p>{LONG}</p><div id=comments>{LONG} {LONG}</div></div></div>", f"T\n\n{LONG}"),
+        (f"<div class='no-sidebar'><div><p>{LONG}</p><p>{LONG}</p></div></div>", f"{LONG}\n\n{LONG}"),
+        (f"<form id=aspnet><div><p>{LONG}</p><label>Mail</label><input><select><option>A</select></div></form>", LONG),
+        (f"<article class='post-7 category-search tag-social'><h1>T</h1><p>{LONG}</p></article>", f"T\n\n{LONG}"),
+        (f"<article class='social-policy'><p>{LONG}</p></article><div class=related><p>{LONG[:40]}</p></div>", LONG),
+        # Comments longer than the article, in elements of their own.
+        (f"<article><p>{LONG}</p></article><section id=comments>" + f"<article class=comment><p>{LONG} I agree.</p></article>" * 5 + "</section>", LONG),
+        (f"<div><h1>T</h1><p>{LONG}</p></div><div id=comments>" + f"<article><p>{LONG} I agree.</p></article>" * 5 + "</div>", f"T\n\n{LONG}"),
     ],
 )
 def test_main_text(page, text):
