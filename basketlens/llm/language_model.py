@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.common import id_remainder, read_table, text_slices, written_table
@@ -156,10 +156,23 @@ def stored_counts(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _with_low_levels(texts: DataFrame, counts: DataFrame, bits: Broadcast, lowest: int) -> DataFrame:
-    """``texts(doc_id, text)`` with ``low``: the ``(key, level)`` of their n-grams below ``lowest``."""
+    """``texts(doc_id, text, learned)`` with ``low``: the ``(key, level)`` of their n-grams below ``lowest``.
+
+    Texts of the training have all their n-grams in the table. If only n-grams seen once are
+    below ``lowest``, that is all there is to know, and no join is needed for them.
+    """
+    none = F.lit(None).cast(LOW_TYPE)
     if lowest == 1:
-        return texts.withColumn("low", F.lit(None).cast(LOW_TYPE))
-    texts = written_table(texts.withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
+        return texts.withColumn("low", none)
+    if lowest == 2:
+        rest = _looked_up(texts.where("NOT learned"), counts, bits, lowest)
+        return texts.where("learned").withColumn("low", none).unionByName(rest)
+    return _looked_up(texts, counts, bits, lowest)
+
+
+def _looked_up(texts: DataFrame, counts: DataFrame, bits: Broadcast, lowest: int) -> DataFrame:
+    """``texts`` with ``low``, found by a join. Equal texts ask for the same, so a digest stands for them."""
+    texts = texts.withColumn("digest", F.unhex(F.md5("text")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in text_slices(batch, 1, SLICE_BYTES)):
@@ -171,12 +184,12 @@ def _with_low_levels(texts: DataFrame, counts: DataFrame, bits: Broadcast, lowes
             asked = (_stored_levels(bits.value, every) < lowest)[at]
             places = np.unique(owner[asked] * len(every) + at[asked])
             columns = [part.column(0).take(pa.array(places // len(every))), pa.array(every.view(np.int64)[places % len(every)])]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "key"])
+            yield pa.RecordBatch.from_arrays(columns, ["digest", "key"])
 
-    asked = texts.select("row", "text").mapInArrow(run, "row long, key long")
+    asked = texts.select("digest", "text").mapInArrow(run, "digest binary, key long")
     found = asked.join(_entries(counts).where(F.col("level") < lowest), "key")
-    low = found.groupBy("row").agg(F.collect_list(F.struct("key", "level")).alias("low"))
-    return texts.join(low, "row", "left").select("doc_id", "text", F.col("low").cast(LOW_TYPE))
+    low = found.groupBy("digest").agg(F.collect_set(F.struct("key", "level")).alias("low"))
+    return texts.join(low, "digest", "left").select("doc_id", "text", "learned", F.col("low").cast(LOW_TYPE))
 
 
 def _counter(bits: np.ndarray, lowest: int, low: pa.StructArray) -> Callable[[np.ndarray], np.ndarray]:
@@ -211,14 +224,15 @@ def _frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
     return keys[order], table["n"].to_numpy()[order], least
 
 
-def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, training: DataFrame, learned: Column | None = None) -> DataFrame:
     """Log10 probabilities of every text in ``docs``, learned from the texts of ``training``.
 
     Tokens are the words, with ASCII letters in lower case, and one end per text, so a
     null or empty text has one token. Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens
     seen in training), ``train_tokens``, ``base_score`` (exact smoothed word counts) and
     ``score`` (word and pair counts rounded to levels). With no training text every count is 0.
-    Repeated rows stay repeated.
+    Repeated rows stay repeated. ``learned`` may mark rows of ``docs`` whose texts are in
+    ``training``; scores are the same without it, but take longer for large corpora.
     """
     spark = docs.sparkSession
     counts = written_table(ngram_counts(training), "ngram-counts")
@@ -237,10 +251,13 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
             known = frequent[at] == keys if len(frequent) else np.zeros(len(keys), bool)
             count = np.where(known, exact[at], 0) if len(frequent) else np.zeros(len(keys))
             base = np.where(known, np.log10(count + SMOOTHING), 0)
-            counted = _counter(stored.value, lowest, part.column(2).flatten())
+            counted = _counter(stored.value, lowest, part.column(3).flatten())
+            # Texts of the training have seen each of their words and pairs at least once.
+            seen = np.repeat(part.column(2).to_numpy(zero_copy_only=False), np.diff(ends, prepend=0))
             word = counted(keys)
+            word[ids[seen]] = np.maximum(word[ids[seen]], 1)
             before = np.concatenate(([0], ids[:-1]))
-            pair = np.minimum(counted(_pairs(keys, ids)), np.minimum(word[ids], word[before]))
+            pair = np.minimum(np.maximum(counted(_pairs(keys, ids)), seen), np.minimum(word[ids], word[before]))
             single = (word + SMOOTHING) / every
             follows = np.where(word[before] > 0, pair / np.maximum(word[before], 1), single[ids])
             score = np.log10((1 - PAIR_WEIGHT) * single[ids] + PAIR_WEIGHT * follows)
@@ -258,7 +275,9 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_frequent", "part", "score", "rare"])
 
-    picked = _with_low_levels(docs.select("doc_id", F.col("text").cast("binary")), counts, stored, lowest)
+    is_learned = F.lit(False) if learned is None else F.coalesce(learned, F.lit(False))
+    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), is_learned.alias("learned"))
+    picked = _with_low_levels(texts, counts, stored, lowest)
     kind = picked.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_tokens long, n_frequent long, part double, score double, rare array<long>"
     scored = written_table(picked.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")
@@ -289,5 +308,5 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read_table(spark, folder, "documents")
     held_out = F.coalesce(id_remainder(F.col("doc_id"), 10) == 0, F.lit(False))
-    scored = score_documents(docs, docs.where(~held_out))
+    scored = score_documents(docs, docs.where(~held_out), learned=~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

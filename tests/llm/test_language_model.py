@@ -1,8 +1,11 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from basketlens.llm import language_model as lm
 from tests.llm.corpora import documents, empty, odd_documents, sentence
@@ -28,6 +31,44 @@ def test_base_score_is_exact_with_a_small_table_of_frequent_words(spark, monkeyp
         assert (row.n_tokens, row.n_known) == (tokens, known) and math.isclose(row.base_score, base, rel_tol=1e-9)
 
 
+def _rounded(n):
+    """The middle of the level that a count falls into."""
+    if not n:
+        return 0
+    level = math.floor(math.log(n) / math.log(lm.LEVEL_RATIO) + 1e-9)
+    low, high = math.ceil(lm.LEVEL_RATIO**level - 1e-9), math.ceil(lm.LEVEL_RATIO ** (level + 1) - 1e-9) - 1
+    return (low + max(high, low)) / 2
+
+
+def _bigram_score(text, words, pairs):
+    every, score, before = sum(words.values()) + 0.1 * (len(words) + 1), 0.0, b""
+    for word in _tokens(text):
+        n, first = _rounded(words[word]), _rounded(words[before])
+        single = (n + 0.1) / every
+        follows = min(_rounded(pairs[before, word]), n, first) / max(first, 1) if first else single
+        score += math.log10(0.7 * single + 0.3 * follows)
+        before = word
+    return score
+
+
+@pytest.mark.parametrize("lowest", [1, 2, 4])
+def test_score_equals_a_plain_bigram_model(spark, monkeypatch, lowest):
+    rng = random.Random(15)
+    phrases = [sentence(rng, 12) for _ in range(60)]
+    texts = [" ".join(rng.choices(phrases, k=8)) + " " + sentence(rng, 20) for _ in range(60)] + [None, ""]
+    texts += [texts[55]] * 5
+    docs, learned = documents(spark, texts), F.col("doc_id") < 50
+    words = Counter(w for t in texts[:50] for w in _tokens(t))
+    pairs = Counter(p for t in texts[:50] for p in pairwise([b"", *_tokens(t)]))
+    levels = [math.floor(math.log(n) / math.log(lm.LEVEL_RATIO) + 1e-9) + 1 for n in [*words.values(), *pairs.values()]]
+    monkeypatch.setattr(lm, "FILTER_ROOM", lm.PROBES * sum(level for level in levels if level >= lowest))
+    assert lm.lowest_stored_level(lm.ngram_counts(docs.where(learned))) == lowest
+    expected = [_bigram_score(t, words, pairs) for t in texts]
+    for marked in (learned, None):
+        rows = sorted(lm.score_documents(docs, docs.where(learned), marked).collect())
+        assert np.allclose([r.score for r in rows], expected)
+
+
 def test_pairs_seen_in_training_raise_the_score(spark):
     rng = random.Random(5)
     phrases = [sentence(rng, 12) for _ in range(30)]
