@@ -106,6 +106,11 @@ def labelled_sample(stats: DataFrame, labels: DataFrame, most_rows: int, seed: i
     Rows whose quality is neither 0 nor 1 are left out.
     """
     known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
-    drawn = stats.join(known, "doc_id").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "quality").limit(most_rows)
+    drawn, place = stats.join(known, "doc_id"), F.xxhash64("doc_id", F.lit(seed))
+    # Spark sends the first rows of every partition to the driver: leave only about as many as are wanted.
+    total = drawn.count()
+    if total > most_rows:
+        drawn = drawn.where(place < min(int(2**64 * (1.2 * most_rows + 100) / total), 2**64 - 1) - 2**63)
+    drawn = drawn.orderBy(place, "doc_id", "quality").limit(most_rows)
     table = drawn.select(*COUNTS, "quality").toPandas().to_numpy(np.int64).reshape(-1, len(COUNTS) + 1)
     return features(table[:, :-1]), table[:, -1]

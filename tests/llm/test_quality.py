@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from basketlens.llm import quality_classifier, quality_rules
-from basketlens.llm.statistics import COUNTS, text_counts
+from basketlens.llm.statistics import COUNTS, document_statistics, labelled_sample, text_counts
 from tests.llm.corpora import documents, empty, odd_documents, sentence
 
 
@@ -54,6 +54,13 @@ def test_rules_reject_anomalies_and_keep_good_documents(judged):
     assert len([i for i in kept if i < 300]) >= 295 and not any(i >= 300 for i in kept)
 
 
+def test_sample_of_labelled_rows_is_the_first_by_hash(spark, judged):
+    stats = document_statistics(judged[0]).cache()
+    every, quality = labelled_sample(stats, judged[1], 10_000, seed=9)
+    some, some_quality = labelled_sample(stats, judged[1], 50, seed=9)
+    assert len(every) == judged[1].count() and np.array_equal(some, every[:50]) and np.array_equal(some_quality, quality[:50])
+
+
 def test_odd_rows_and_missing_labels(spark, judged):
     docs, labels = odd_documents(spark), judged[1]
     assert quality_classifier.quality_scores(docs, labels).where("score between 0 and 1").count() == docs.count()
