@@ -27,10 +27,10 @@ from basketlens.llm.sequences import mixed
 
 #: Ratio of neighbouring count levels.
 LEVEL_RATIO = 1.5
-#: The filter: segments that are filled independently, bits in each, bits set per entry.
-SEGMENTS, SEGMENT_BITS, PROBES = 256, 1 << 20, 3
+#: The filter: segments that are filled independently, 64-bit words in each, bits set per entry.
+SEGMENTS, SEGMENT_WORDS, PROBES = 256, 1 << 14, 3
 #: Bits that may be set before false matches become frequent.
-FILTER_ROOM = int(0.69 * SEGMENTS * SEGMENT_BITS)
+FILTER_ROOM = int(0.69 * SEGMENTS * SEGMENT_WORDS * 64)
 #: Most words whose exact counts are sent to the workers.
 MOST_FREQUENT = 1_000_000
 #: Weight of the word pair against the single word in the probability.
@@ -79,16 +79,14 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
     return found.where("n > 0").groupBy("size", "key").agg(F.sum("n").alias("n"))
 
 
-def _positions(keys: np.ndarray, level: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Byte and bit, within its segment, of each of the entry's bits."""
+def _places(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word of the filter that holds each entry, and its bits there: one look-up tests them all."""
     spread = mixed(keys ^ np.uint64(level << 40))
+    bits = np.zeros(len(keys), np.uint64)
     for i in range(PROBES):
-        at = (spread >> np.uint64(20 * i)) & np.uint64(SEGMENT_BITS - 1)
-        yield at >> np.uint64(3), (np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)).astype(np.uint8)
-
-
-def _segment_of(keys: np.ndarray) -> np.ndarray:
-    return keys >> np.uint64(56)
+        bits |= np.uint64(1) << ((spread >> np.uint64(6 * i)) & np.uint64(63))
+    word = (keys >> np.uint64(56)) * np.uint64(SEGMENT_WORDS) + (spread >> np.uint64(32)) % np.uint64(SEGMENT_WORDS)
+    return word.astype(np.int64), bits
 
 
 def _entries(counts: DataFrame) -> DataFrame:
@@ -108,34 +106,32 @@ def lowest_stored_level(counts: DataFrame) -> int:
 
 
 def build_filter(counts: DataFrame, lowest: int = 1) -> np.ndarray:
-    """The filter filled with the n-grams of level ``lowest`` or more: one row of bytes per segment."""
+    """The filter filled with the n-grams of level ``lowest`` or more, as 64-bit words."""
     top_byte = F.shiftrightunsigned("key", 56).cast("int").alias("segment")
 
     def fill(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        bits = np.zeros(SEGMENT_BITS // 8, np.uint8)
+        filled = np.zeros(SEGMENT_WORDS, np.uint64)
         keys, levels = table["key"].to_numpy().view(np.uint64), table["level"].to_numpy()
         for at in range(1, int(levels.max()) + 1):
-            for byte, bit in _positions(keys[levels >= at], at):
-                np.bitwise_or.at(bits, byte, bit)
-        return pa.table({"segment": pa.array([key[0].as_py()], pa.int32()), "bits": [bits.tobytes()]})
+            words, bits = _places(keys[levels >= at], at)
+            np.bitwise_or.at(filled, words % SEGMENT_WORDS, bits)
+        return pa.table({"segment": pa.array([key[0].as_py()], pa.int32()), "words": [filled.tobytes()]})
 
     kept = _entries(counts).where(F.col("level") >= lowest).select(top_byte, "key", "level")
-    filled = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
-    for segment, bits in kept.groupBy("segment").applyInArrow(fill, "segment int, bits binary").toLocalIterator():
-        filled[segment] = np.frombuffer(bits, np.uint8)
-    return filled
+    whole = np.zeros((SEGMENTS, SEGMENT_WORDS), np.uint64)
+    for segment, words in kept.groupBy("segment").applyInArrow(fill, "segment int, words binary").toLocalIterator():
+        whole[segment] = np.frombuffer(words, np.uint64)
+    return whole.ravel()
 
 
-def _stored_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    levels, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
-    level = 0
-    while len(left):
+def _stored_levels(filled: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The highest level up to which the filter holds each key, 0 if none."""
+    levels, left, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
+    while len(keys):
         level += 1
-        for_level = keys[left]
-        segment, found = _segment_of(for_level), np.ones(len(left), bool)
-        for byte, bit in _positions(for_level, level):
-            found &= (bits[segment, byte] & bit) != 0
-        left = left[found]
+        words, bits = _places(keys, level)
+        found = np.flatnonzero((filled[words] & bits) == bits)
+        left, keys = left[found], keys[found]
         levels[left] = level
     return levels
 
