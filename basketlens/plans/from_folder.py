@@ -244,7 +244,9 @@ def approx_ltv_tiers(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_status(spark: SparkSession, folder: str) -> DataFrame:
     """Report 07: last order, days since, Active or Inactive per ordering customer."""
-    return reports.churn_status(_clean(spark, folder, "orders"))
+    # No amount is read, so rows without a date need not reach the deduplication.
+    raw = _raw(spark, folder, "orders")
+    return reports.churn_status(cleaning.clean_orders(raw.where(fx.parse_order_time("order_date").isNotNull())))
 
 
 def customer_order_facts(spark: SparkSession, folder: str) -> DataFrame:
