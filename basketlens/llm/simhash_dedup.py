@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash and a Gray-order hierarchical index.
 
 Fingerprints are compared once each, however many documents share them. Of two
-fingerprints that differ in at most ``d`` bits, at least one of ``d + 1`` bit blocks is
-equal, so every fingerprint is filed once per block, with that block rotated to the top.
+fingerprints that differ in at most ``d`` bits, at least two of ``d + 2`` bit blocks are
+equal, so every fingerprint is filed once per pair of blocks, with those two at the top.
 Sorting by Gray rank then puts equal blocks together and similar remainders close to
 each other. Runs of neighbours form index nodes that store the bits all their members
 share; two nodes whose shared bits already differ too much are never opened. A task
@@ -12,6 +12,7 @@ returns a spanning tree of the links it finds, not all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -74,48 +75,66 @@ def _gray_rank(bits: Column) -> Column:
     return bits
 
 
-def _block_starts(blocks: int) -> list[int]:
-    return [round(64 * i / blocks) for i in range(blocks + 1)]
+def _filings(max_distance: int) -> list[list[tuple[int, int]]]:
+    """The orders in which bit blocks, as (lowest bit, bits), stand in the index, highest first.
+
+    Of ``max_distance + 2`` blocks, two fingerprints within the distance agree in two at
+    least. Each pair of blocks leads one order.
+    """
+    edges = [round(64 * i / (max_distance + 2)) for i in range(max_distance + 3)]
+    blocks = [(low, high - low) for low, high in pairwise(edges)]
+    return [[*lead, *(b for b in blocks if b not in lead)] for lead in combinations(blocks, 2)]
+
+
+def _rearranged(mark: Column, blocks: list[tuple[int, int]]) -> Column:
+    """The bits of ``mark`` with ``blocks`` from the highest bit down."""
+    top, bits = 64, F.lit(0).cast("long")
+    for low, width in blocks:
+        top -= width
+        block = F.shiftrightunsigned(mark, low).bitwiseAND(F.lit((1 << width) - 1).cast("long"))
+        bits = bits.bitwiseOR(F.shiftleft(block, top))
+    return bits
 
 
 def index_leaves(marks: DataFrame, max_distance: int = 4) -> DataFrame:
     """The index over distinct ``marks(fingerprint)``: one row per leaf.
 
-    A leaf holds up to ``LEAF_SIZE`` neighbours in Gray order that agree in one block of
+    A leaf holds up to ``LEAF_SIZE`` neighbours in Gray order that agree in two blocks of
     bits, with ``shared`` (a mask of the bits all members have in common) and ``pattern``
-    (their values). Large groups are spread over many leaves and many tasks.
+    (their values). Large groups are spread over many leaves and many tasks. Fingerprints
+    that agree with no other in their blocks are left out of that order.
     """
-    edges = _block_starts(max_distance + 1)
     filed = []
-    for i, (low, high) in enumerate(zip(edges, edges[1:], strict=False)):
-        mark = F.col("fingerprint")
-        turned = mark if high == 64 else F.shiftleft(mark, 64 - high).bitwiseOR(F.shiftrightunsigned(mark, high))
-        # Signed order with the top bit flipped is unsigned order.
-        rank = _gray_rank(turned).bitwiseXOR(F.lit(-(2**63)))
-        filed.append(
-            F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(turned, 64 - high + low).alias("key"), rank.alias("rank"))
-        )
-    rows = marks.select("fingerprint", F.explode(F.array(*filed)).alias("at")).select("at.*", "fingerprint")
-    ordered = rows.repartitionByRange("block", "rank").sortWithinPartitions("block", "rank")
+    for i, blocks in enumerate(_filings(max_distance)):
+        bits, lead = _rearranged(F.col("fingerprint"), blocks), blocks[0][1] + blocks[1][1]
+        filed.append(F.struct(F.lit(i).alias("filing"), F.shiftrightunsigned(bits, 64 - lead).alias("key"), bits.alias("bits")))
+    rows = marks.select("fingerprint", F.explode(F.array(*filed)).alias("at"))
+    # Signed order with the top bit flipped is unsigned order.
+    rank = _gray_rank(F.col("at.bits")).bitwiseXOR(F.lit(-(2**63)))
+    rows = rows.select("at.filing", "at.key", rank.alias("rank"), "fingerprint")
+    ordered = rows.repartitionByRange("filing", "rank").sortWithinPartitions("filing", "rank")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block, key, rank, mark = (batch.column(i).to_numpy() for i in range(4))
+            filing, key, rank, mark = (batch.column(i).to_numpy() for i in range(4))
             if not len(mark):
                 continue
-            new = np.flatnonzero((np.diff(block) != 0) | (np.diff(key) != 0)) + 1
+            new = np.flatnonzero((np.diff(filing) != 0) | (np.diff(key) != 0)) + 1
             ends = [*new.tolist(), len(mark)]
-            starts = [s for a, b in zip([0, *ends], ends, strict=False) for s in range(a, b, LEAF_SIZE)]
-            at = np.array(starts)
-            ones, zeros = np.bitwise_and.reduceat(mark, at), np.bitwise_or.reduceat(mark, at)
-            members = [mark[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(mark)], strict=True)]
-            columns = [block[at], key[at], rank[at], ones | ~zeros, ones]
+            # The first and last group of a batch may go on in another one.
+            groups = [(a, b) for a, b in pairwise([0, *ends]) if b - a > 1 or a == 0 or b == len(mark)]
+            spans = [(s, min(s + LEAF_SIZE, b)) for a, b in groups for s in range(a, b, LEAF_SIZE)]
+            at = np.array([a for a, _ in spans])
+            ones = np.array([np.bitwise_and.reduce(mark[a:b]) for a, b in spans])
+            zeros = np.array([np.bitwise_or.reduce(mark[a:b]) for a, b in spans])
+            members = [mark[a:b].tobytes() for a, b in spans]
+            columns = [filing[at], key[at], rank[at], ones | ~zeros, ones]
             yield pa.RecordBatch.from_arrays(
                 [*map(pa.array, columns), pa.array(members, pa.binary())],
-                ["block", "key", "first", "shared", "pattern", "members"],
+                ["filing", "key", "first", "shared", "pattern", "members"],
             )
 
-    return ordered.mapInArrow(run, "block int, key long, first long, shared long, pattern long, members binary")
+    return ordered.mapInArrow(run, "filing int, key long, first long, shared long, pattern long, members binary")
 
 
 def _nodes(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -175,11 +194,11 @@ def near_links(marks: DataFrame, max_distance: int = 4) -> DataFrame:
     ``max_distance`` bits.
     """
     leaves = reliable_checkpoint(index_leaves(marks, max_distance))
-    other = leaves.select("block", "key", *(F.col(c).alias(f"to_{c}") for c in ("first", "shared", "pattern", "members")))
+    other = leaves.select("filing", "key", *(F.col(c).alias(f"to_{c}") for c in ("first", "shared", "pattern", "members")))
     differ = F.bit_count(
         F.col("pattern").bitwiseXOR(F.col("to_pattern")).bitwiseAND(F.col("shared")).bitwiseAND(F.col("to_shared"))
     )
-    pairs = leaves.join(other, ["block", "key"]).where((F.col("first") <= F.col("to_first")) & (differ <= max_distance))
+    pairs = leaves.join(other, ["filing", "key"]).where((F.col("first") <= F.col("to_first")) & (differ <= max_distance))
     pairs = pairs.where("first != to_first or length(members) > 8")  # a leaf of one has no pair of its own
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
