@@ -462,6 +462,30 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return customer_history.cohort_retention(_clean(spark, folder, "orders"))
 
 
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of order and month of report: the orders and revenue known at the end of the latter."""
+    from basketlens.plans import restatements
+
+    return restatements.revenue_restatements(_clean(spark, folder, "orders"))
+
+
+def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category and week: the forecast number of orders in the last 91 days, from those before."""
+    from basketlens.plans import sales_forecast as forecast
+
+    return forecast.sales_forecast(_clean(spark, folder, "orders"))
+
+
+def resolve_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per person behind the customer rows; the table ``person_of_customer`` is written beside it."""
+    from basketlens.plans import people
+    from basketlens.sinks.tables import save_table
+
+    persons, owners = people.resolve_customers(_raw(spark, folder, "customers"))
+    save_table(owners, output_root(spark), "person_of_customer")
+    return persons
+
+
 def churn_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: the forecast probability of placing no order in the last 91 days."""
     from basketlens.plans import churn_forecast as forecast

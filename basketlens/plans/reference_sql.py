@@ -438,3 +438,31 @@ WITH r AS (SELECT product_id, count(*) AS reviews, avg(rating) AS mean_rating, a
 SELECT product_id, product_name, category, coalesce(reviews, 0) AS reviews, mean_rating, low_share
 FROM ({CLEAN_PRODUCTS}) LEFT JOIN r USING (product_id)
 """
+
+# A version counts in every month that ends before a later one with its order id arrives.
+REVENUE_RESTATEMENTS = f"""
+WITH o AS MATERIALIZED ({CLEAN_ORDERS}),
+later AS (SELECT a.order_id, a.loaded_at, min(b.loaded_at) AS until FROM (SELECT DISTINCT order_id, loaded_at FROM o) a
+          JOIN o b ON b.order_id = a.order_id AND b.loaded_at > a.loaded_at WHERE a.order_id <> 0 GROUP BY ALL),
+r AS (SELECT date_trunc('month', order_date) AS month, loaded_at, until, {_cents('order_value')} AS cents FROM o LEFT JOIN later USING (order_id, loaded_at)),
+points AS (SELECT month, date_trunc('month', loaded_at) AS reported FROM r
+           UNION SELECT month, date_trunc('month', until) FROM r WHERE until IS NOT NULL)
+SELECT CAST(p.month AS DATE) AS month, CAST(reported AS DATE) AS reported, count(r.month) AS orders, {_amount('coalesce(sum(cents), 0)')} AS order_value
+FROM points p LEFT JOIN r ON r.month = p.month AND loaded_at < reported + INTERVAL 1 MONTH
+     AND (until IS NULL OR until >= reported + INTERVAL 1 MONTH)
+GROUP BY p.month, reported
+"""
+
+_LATEST = ", ".join(
+    f"(max({{'at': signup_at, 'value': {c}}}) FILTER ({c} IS NOT NULL)).value AS {c}" for c in ["gender", "age", "city", "loyalty_score", "email"]
+)
+RESOLVED_CUSTOMERS = f"""
+WITH RECURSIVE r AS MATERIALIZED (SELECT row_number() OVER () AS n, * FROM (SELECT DISTINCT * FROM shoppers)),
+links AS MATERIALIZED (SELECT n, 'id ' || customer_id AS link FROM r WHERE customer_id IS NOT NULL
+          UNION ALL SELECT n, 'email ' || lower({_strip('email')}) FROM r WHERE {_strip('email')} <> ''),
+steps AS MATERIALIZED (SELECT DISTINCT a.n, b.n AS other FROM links a JOIN links b USING (link)),
+reached AS (SELECT n, n AS other FROM r UNION SELECT reached.n, steps.other FROM reached JOIN steps ON steps.n = reached.other),
+persons AS (SELECT n, min(other) AS person FROM reached GROUP BY n)
+SELECT min(customer_id) AS customer_id, count(*) AS records, count(DISTINCT customer_id) AS customer_ids, {_LATEST}
+FROM r JOIN persons USING (n) GROUP BY person
+"""

@@ -63,6 +63,7 @@ CASES = {
     "category_performance": sql.CATEGORY_PERFORMANCE,
     "review_words": sql.REVIEW_WORDS,
     "product_review_summary": sql.PRODUCT_REVIEW_SUMMARY,
+    "revenue_restatements": sql.REVENUE_RESTATEMENTS,
 }
 
 
@@ -87,6 +88,7 @@ JOB_CASES = {
     "scan_table": sql.CLEAN_ORDERS,
     "reprocess_rejected_orders": sql.RECOVERED_ORDERS,
     "publish_dashboard_orders": sql.DASHBOARD_ORDERS,
+    "resolve_customers": sql.RESOLVED_CUSTOMERS,
 }
 
 
