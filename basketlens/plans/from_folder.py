@@ -476,6 +476,13 @@ def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.sales_forecast(_clean(spark, folder, "orders"))
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten unreviewed products per reviewing customer, from reviews up to 91 days before the latest."""
+    from basketlens.plans import recommendations
+
+    return recommendations.product_recommendations(_clean(spark, folder, "products"), _clean(spark, folder, "reviews"))
+
+
 def resolve_customers(spark: SparkSession, folder: str) -> DataFrame:
     """One row per person behind the customer rows; the table ``person_of_customer`` is written beside it."""
     from basketlens.plans import people
