@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketlens.session import checkpoint_dir, reliable_checkpoint
 
 __all__ = [
-    "WORD_GAP", "bound", "checkpoint_dir", "id_remainder", "read_table", "reliable_checkpoint",
+    "WORD_GAP", "bound", "checkpoint_dir", "free_names", "id_remainder", "read_table", "reliable_checkpoint",
     "sent_whole_if_small", "shared_folder", "text_slices", "words", "written_table",
 ]
 
@@ -57,6 +57,16 @@ def text_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 16 << 20)
         yield batch.slice(start)
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` for new columns, each with underscores put before it until ``df`` has no such column."""
+    taken, free = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        free.append(name)
+    return free
+
+
 def words(text: Column) -> Column:
     """The words of a text, parted by ASCII white space; none for a null or blank text."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\r\x0b\x0c"))

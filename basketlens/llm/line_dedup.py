@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import read_table, reliable_checkpoint, text_slices, written_table
+from basketlens.llm.common import free_names, read_table, reliable_checkpoint, text_slices, written_table
 from basketlens.llm.sequences import mixed, run_hashes, window_minima
 
 #: Lines of this many words can be copies by themselves.
@@ -117,20 +117,20 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     changed texts. All rows stay, even if no text is left. Null texts and rows with a null
     ``doc_id`` are unchanged. Rows that repeat a ``doc_id`` are taken for copies of one row.
     """
-    gone = repeated_lines(docs).select(F.col("doc_id").alias("_gone_id"), F.col("lines").alias("_gone"))
-    joined = docs.join(gone, F.col("doc_id") == F.col("_gone_id"), "left")
+    owner, gone = free_names(docs, "_gone_id", "_gone")
+    found = repeated_lines(docs).select(F.col("doc_id").alias(owner), F.col("lines").alias(gone))
+    joined = docs.join(found, F.col("doc_id") == F.col(owner), "left")
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, lines: pd.Series) -> pd.Series:
         return pd.Series([_without(t, g) for t, g in zip(texts, lines, strict=True)], dtype=object)
 
-    changed = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
-        cut(F.when(F.col("_gone").isNotNull(), F.col("text")), "_gone")
-    )
+    whole = F.col(gone).isNull()
+    changed = F.when(whole, F.col("text")).otherwise(cut(F.when(~whole, F.col("text")), gone))
     result = joined.withColumn("text", changed)
     if "n_chars" in docs.columns:
         count = F.length("text").cast(docs.schema["n_chars"].dataType)
-        result = result.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(count))
+        result = result.withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(count))
     return result.select(*docs.columns)
 
 

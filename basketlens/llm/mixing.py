@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from basketlens.llm.common import WORD_GAP, read_table, sent_whole_if_small, written_table
+from basketlens.llm.common import WORD_GAP, free_names, read_table, sent_whole_if_small, written_table
 
 #: Shares of languages in a mix; languages that are not listed count 0.05 each.
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
@@ -39,9 +39,9 @@ def count_words(text: Column) -> Column:
 
 def _matched(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys``, where two nulls are equal; the keys appear once."""
-    renamed = right.withColumnsRenamed({c: f"_right_{c}" for c in keys})
-    same = [F.col(c).eqNullSafe(F.col(f"_right_{c}")) for c in keys]
-    return left.join(renamed, same or None, how).drop(*(f"_right_{c}" for c in keys))
+    names = dict(zip(keys, free_names(left, *(f"_right_{c}" for c in keys)), strict=True))
+    same = [F.col(c).eqNullSafe(F.col(name)) for c, name in names.items()]
+    return left.join(right.withColumnsRenamed(names), same or None, how).drop(*names.values())
 
 
 def _shared_out(nodes: DataFrame, parent: list[str]) -> DataFrame:
@@ -121,18 +121,21 @@ def mixed_documents(docs: DataFrame, levels: list[str], weights: dict[str, Colum
 
     A document appears once per epoch it is used in. Nulls in ``levels`` form branches of
     their own. Texts without words and documents with a null id have nothing to add to a
-    budget and are left out. A budget is passed by at most one document per leaf.
+    budget and are left out. A budget is passed by at most one document per leaf. Columns of
+    ``docs`` named ``epoch`` or ``tokens`` give way to those of the mix.
     """
-    used = docs.where("doc_id is not null").withColumn("_tokens", count_words(F.col("text"))).where("_tokens > 0")
-    sizes = written_table(used.select("doc_id", *levels, F.col("_tokens").alias("tokens")), "document-sizes")
+    tokens, epochs, last, uses = free_names(docs, "_tokens", "_epochs", "_last", "_uses")
+    used = docs.where("doc_id is not null").withColumn(tokens, count_words(F.col("text"))).where(F.col(tokens) > 0)
+    sizes = written_table(used.select("doc_id", *levels, F.col(tokens).alias("tokens")), "document-sizes")
     plan = mixing_plan(sizes, levels, weights, total_tokens, most_epochs, seed)
-    plan = plan.select(*levels, F.col("epochs").alias("_epochs"), F.col("last").alias("_last"))
+    plan = plan.select(*levels, F.col("epochs").alias(epochs), F.col("last").alias(last))
     joined = _matched(used, sent_whole_if_small(written_table(plan, "mixing-plan"), MOST_BROADCAST_ROWS), levels)
-    place = F.struct(_order(F.col("_epochs"), seed).alias("at"), F.col("doc_id"))
-    uses = F.col("_epochs") + F.when(place <= F.col("_last"), 1).otherwise(0)  # null without a part epoch
-    kept = joined.withColumn("_uses", uses).where("_uses > 0")
-    epoch = F.explode(F.sequence(F.lit(0), F.col("_uses") - 1)).alias("epoch")
-    return kept.select(*(c for c in docs.columns if c not in ("epoch", "tokens")), epoch, F.col("_tokens").alias("tokens"))
+    place = F.struct(_order(F.col(epochs), seed).alias("at"), F.col("doc_id"))
+    times = F.col(epochs) + F.when(place <= F.col(last), 1).otherwise(0)  # null without a part epoch
+    kept = joined.withColumn(uses, times).where(F.col(uses) > 0)
+    epoch = F.explode(F.sequence(F.lit(0), F.col(uses) - 1)).alias("epoch")
+    others = (c for c in docs.columns if c.lower() not in ("epoch", "tokens"))
+    return kept.select(*others, epoch, F.col(tokens).alias("tokens"))
 
 
 def mix_by_language(docs: DataFrame) -> DataFrame:
@@ -144,8 +147,9 @@ def mix_by_language(docs: DataFrame) -> DataFrame:
     """
     known = F.create_map(*(F.lit(x) for pair in LANGUAGE_WEIGHTS.items() for x in pair))
     weights = {"lang": F.coalesce(known[F.coalesce("lang", F.lit(""))], F.lit(OTHER_WEIGHT))}
-    with_domain = docs.withColumn("_domain", F.regexp_replace("source", r"\d+$", ""))
-    return mixed_documents(with_domain, ["_domain", "lang", "source"], weights).drop("_domain")
+    (domain,) = free_names(docs, "_domain")
+    with_domain = docs.withColumn(domain, F.regexp_replace("source", r"\d+$", ""))
+    return mixed_documents(with_domain, [domain, "lang", "source"], weights).drop(domain)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
