@@ -40,9 +40,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "report":
         from basketlens.plans import jobs
 
-        tables = {t: spark.read.parquet(f"{args.prepared.rstrip('/')}/{t}") for t in TABLES}
+        paths = {t: f"{args.prepared.rstrip('/')}/{t}" for t in TABLES}
+        tables = {t: spark.read.parquet(path) for t, path in paths.items()}
         if args.resume:
-            fingerprint = jobs.files_fingerprint(spark, list(tables.values()))
+            fingerprint = jobs.files_fingerprint(spark, list(paths.values()))
             jobs.resume_reports(spark, tables, args.reports, fingerprint).show()
         else:
             jobs.run_all_reports(spark, tables, args.reports).show()

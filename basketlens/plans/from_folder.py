@@ -353,7 +353,7 @@ def resume_reports(spark: SparkSession, folder: str) -> DataFrame:
     from basketlens.plans import jobs
 
     raw = src.read_raw_tables(spark, folder)
-    fingerprint = jobs.files_fingerprint(spark, list(raw.values()))
+    fingerprint = jobs.files_fingerprint(spark, [src.raw_table_path(folder, table) for table in raw])
     return jobs.resume_reports(spark, cleaning.clean_dataset(raw), f"{output_root(spark)}/reports", fingerprint)
 
 

@@ -206,18 +206,15 @@ def run_all_reports(
     return spark.createDataFrame([(name, counts[name]) for name, _ in REPORTS], _REPORT_SCHEMA)
 
 
-def files_fingerprint(spark: SparkSession, frames: list[DataFrame]) -> str:
-    """A digest of the input files behind ``frames``: their paths, sizes and times.
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files at ``paths`` (files or folders): their names, sizes and times.
 
-    Spark reads the metadata on the executors and adds up one hash per file; no column is
-    read and no list of files reaches the driver.
+    Spark lists them as a table with one row per file and adds up a hash of each; their
+    contents are not read.
     """
-    parts = []
-    for df in frames:
-        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        marks = F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))
-        parts.append(str(tuple(files.agg(F.count(F.lit(1)), marks).first())))
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    marks = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return hashlib.sha256(str(tuple(files.agg(F.count(F.lit(1)), marks).first())).encode()).hexdigest()
 
 
 _MANIFEST = "fingerprint string, files string, rows long"

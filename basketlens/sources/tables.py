@@ -17,10 +17,14 @@ RAW_TABLE_FILES = {
 }
 
 
+def raw_table_path(folder: str, table: str) -> str:
+    """Where ``folder`` holds a raw table."""
+    return f"{folder.rstrip('/')}/{RAW_TABLE_FILES.get(table, table)}.parquet"
+
+
 def read_raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One raw table (``customers``, ``products``, ``orders`` or ``reviews``) from ``folder``."""
-    stem = RAW_TABLE_FILES.get(table, table)
-    return spark.read.parquet(f"{folder.rstrip('/')}/{stem}.parquet")
+    return spark.read.parquet(raw_table_path(folder, table))
 
 
 def read_raw_tables(spark: SparkSession, folder: str, tables: list[str] | None = None) -> dict[str, DataFrame]:

@@ -87,6 +87,16 @@ def test_resume_finds_missing_reports_and_those_of_another_run(spark, raw, out_d
     assert {name: _rows(spark, out_dir, name) for name in first} == first
 
 
+def test_fingerprint_follows_the_files(spark, out_dir):
+    first, second = f"{out_dir}/first", f"{out_dir}/second"
+    for path in (first, second):
+        spark.range(50).withColumn("part", F.col("id") % 3).write.partitionBy("part").parquet(path)
+    before = jobs.files_fingerprint(spark, [first, second])
+    assert jobs.files_fingerprint(spark, [second, first]) == before != jobs.files_fingerprint(spark, [first])
+    spark.range(1).withColumn("part", F.lit(1)).write.mode("append").partitionBy("part").parquet(second)
+    assert jobs.files_fingerprint(spark, [first, second]) != before
+
+
 def test_csv_keeps_digits_times_and_empty_texts(spark, out_dir):
     rows = [("", 1e-12), (None, 1 / 3), ("x", 1e30), ("y", -0.0), ("z", 1200.0)]
     df = spark.createDataFrame(rows, "name string, value double").withColumn(
