@@ -86,5 +86,8 @@ def churn_forecast(orders: DataFrame, model_path: str) -> DataFrame:
     if model is None:
         return customers.select("customer_id", F.lit(0.5).alias("churn_probability"))
     model.write().overwrite().save(model_path)
+    # As saved, the model leaves out its training summary. That refers to the session, which
+    # cannot be sent to tasks once any query in it has observed metrics.
+    saved = PipelineModel.load(model_path)
     lost = vector_to_array("probability")[1]
-    return model.transform(customers).select("customer_id", lost.alias("churn_probability"))
+    return saved.transform(customers).select("customer_id", lost.alias("churn_probability"))

@@ -8,6 +8,7 @@ import statistics
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from basketlens.plans import churn_forecast as forecast
@@ -83,6 +84,15 @@ def test_forecast_beats_counting_orders_and_ignores_what_came_later(spark, tmp_p
     assert both.count() == len(rows) and both.where("abs(churn_probability - again) > 1e-6").isEmpty()
 
 
+def test_forecast_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    seen = Observation("seen")
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get["rows"] == 3
+    clean = cleaning.clean_orders(spark.read.parquet(f"{data_dir('sf0.001')}/purchases.parquet"))
+    rows = forecast.churn_forecast(clean, str(tmp_path / "model")).collect()
+    assert rows and all(0 <= r.churn_probability <= 1 for r in rows)
+
+
 def test_forecast_without_known_outcomes(spark, orders, tmp_path):
     few = orders.where(F.col("order_date") < F.lit(START + dt.timedelta(days=3)).cast("timestamp_ntz"))
     assert forecast.churn_forecast(few, str(tmp_path / "model")).count() == 0
