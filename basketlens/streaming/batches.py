@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketlens.session import complete_outputs, path_exists
 
@@ -36,13 +38,18 @@ class BatchTable:
 
     def _load(self, paths: list[str]) -> DataFrame:
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
+            fields = StructType.fromDDL(self.schema).fields
+            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch in place of any that an earlier try has left."""
         self._save(df, f"{self.path}/batch-{batch_id}")
 
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows stored for one batch."""
+        return self._load([f"{self.path}/batch-{batch_id}"])
+
     def _snapshots(self) -> list[int]:
         """The batches that complete snapshots run through, in order."""
         return sorted(int(name.removeprefix("through-")) for name in complete_outputs(self.spark, self.path, "through-*"))
@@ -55,11 +62,15 @@ class BatchTable:
             found.append(f"{self.path}/batch-{last}")
         return found
 
-    def read(self) -> DataFrame:
-        """All rows as they stand: snapshots and the batches since."""
+    def read(self, without: int | None = None) -> DataFrame:
+        """All rows as they stand: snapshots and the batches since.
+
+        The folder of batch ``without`` is left out, so that it can be written from what is read.
+        """
         snapshots = self._snapshots()
         used = snapshots[-1:] if self.fold else snapshots
-        return self._load([f"{self.path}/through-{n}" for n in used] + self._batches_after(max(snapshots, default=-1)))
+        since = [p for p in self._batches_after(max(snapshots, default=-1)) if p != f"{self.path}/batch-{without}"]
+        return self._load([f"{self.path}/through-{n}" for n in used] + since)
 
     def compact(self, through: int) -> None:
         """Write a snapshot of the batches up to ``through``, unless a complete one is there."""
