op10_lm_scoring: split texts into tokens with Arrow instead of a Python loop

Symptom: Scoring texts takes far more CPU per GB than counting words should.
Evidence: Every text is tokenised twice, to count and to score. A Python dictionary look-up per word made up most of the time of the Python workers: 338 CPU seconds over 0.51 GB, 78 over 0.10 GB.
Fix: Arrow's ASCII functions split and number the words of a whole slice of texts. Python touches only the distinct words, to hash them. The memory of the split texts is given back at once. Null, blank and invalid UTF-8 texts give the same tokens as before.
Effect: at 0.6 GB of input CPU 1063 -> 694 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 4.23 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 12844 -> 8184 s, shuffle 46.85 -> 46.85 GB, spill 8.70 -> 8.70 GB, read 28.51 -> 28.51 GB, longest task 101 -> 49 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 349 -> 354 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,19 +43,27 @@ SLICE_BYTES = 4 << 20
 LOW_TYPE = "array<struct<key:long,level:int>>"
 
 
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(known, ids, ends)``: the distinct words, those of all texts as positions in ``known``,
+    and where each text ends. Every text ends with an empty word, which is the first in ``known``."""
+    # A blank text before all others brings the empty word first. Bytes that are no valid UTF-8 stay as they are.
+    text = pc.ascii_lower(pa.concat_arrays([pa.array([b""], texts.type), texts]).cast(pa.binary()).view(pa.string()))
+    # The space added to a text leaves an empty word behind the last one. A blank text has only that.
+    text = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(text, "", " ", null_handling="replace"))
+    words = pc.ascii_split_whitespace(text)
+    ends = np.cumsum(pc.list_value_length(words).to_numpy()[1:], dtype=np.int64)
+    words = words.flatten().dictionary_encode()
+    known = words.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)
+    return known, words.indices.to_numpy()[1:].astype(np.int64), ends
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(keys, ids, ends)``: a 64-bit key per distinct token, the tokens of all texts as
     positions in ``keys``, and where each text ends. Every text ends with token 0."""
-    known: dict[bytes, int] = {b"": 0}
-    ids, ends, total = [], [], 0
-    for text in texts:
-        words = (text.as_py() or b"").lower().split()
-        ids.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int64, len(words)))
-        ids.append(np.zeros(1, np.int64))
-        total += len(words) + 1
-        ends.append(total)
-    keys = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known))
-    return keys, np.concatenate(ids), np.array(ends)
+    known, ids, ends = _words(texts)
+    # Arrow would keep the memory of the split texts, several times their size, for later.
+    pa.default_memory_pool().release_unused()
+    return np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known)), ids, ends
 
 
 def _pairs(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:

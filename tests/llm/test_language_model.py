@@ -4,7 +4,9 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from basketlens.llm import language_model as lm
@@ -31,6 +33,18 @@ def test_base_score_is_exact_with_a_small_table_of_frequent_words(spark, monkeyp
         assert (row.n_tokens, row.n_known) == (tokens, known) and math.isclose(row.base_score, base, rel_tol=1e-9)
 
 
+@pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
+def test_tokens_of_odd_bytes(kind):
+    # Made up: null and blank texts, all ASCII white space, and bytes that are no valid UTF-8.
+    texts = [None, b"", b" \t\n", b"A\tb\nB\x0bc\x0cd\r\n a", b" a\x00 \x1c\xff \xc3\x84 \xc2\xa0x\x85 ", bytes(range(256)), b"end"]
+    for some in (pa.array(texts, kind), pa.array(texts, kind).slice(3), pa.array([None], kind)):
+        keys, ids, ends = lm._tokens(some)
+        words = [[*(t or b"").lower().split(), b""] for t in some.to_pylist()]
+        assert [int(k) for k in keys[ids]] == [xxhash.xxh64_intdigest(w) for text in words for w in text]
+        assert ends.tolist() == np.cumsum([len(text) for text in words]).tolist()
+        assert keys[0] == xxhash.xxh64_intdigest(b"") and len(set(keys.tolist())) == len(keys)
+
+
 def _rounded(n):
     """The middle of the level that a count falls into."""
     if not n:
