@@ -216,7 +216,12 @@ def demographics_detailed(customers: DataFrame, orders: DataFrame) -> DataFrame:
     the grid is built by expanding the distinct cities with literal band and gender
     lists and keeping genders that occur, without a cross join of data.
     """
-    rows = shopper_cents(customers, orders).withColumn("Age_Group", age_group("age"))
+    return demographics_detailed_from_spend(customers, shopper_cents(customers, orders))
+
+
+def demographics_detailed_from_spend(customers: DataFrame, spend: DataFrame) -> DataFrame:
+    """The full grid from cleaned customer rows, and the same rows with their ``cents``."""
+    rows = spend.withColumn("Age_Group", age_group("age"))
     cells = (
         rows.where(F.col("Age_Group").isNotNull())
         .groupBy("Age_Group", "gender", "city")
@@ -244,8 +249,13 @@ def demographics_detailed(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def demographics_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Spend per age band (always all four) with each band's share of the total."""
-    spark = customers.sparkSession
-    rows = shopper_cents(customers, orders).withColumn("Age_Group", age_group("age"))
+    return demographics_summary_from_spend(shopper_cents(customers, orders))
+
+
+def demographics_summary_from_spend(spend: DataFrame) -> DataFrame:
+    """The summary from cleaned customer rows with their ``cents``."""
+    spark = spend.sparkSession
+    rows = spend.withColumn("Age_Group", age_group("age"))
     per_group = (
         rows.where(F.col("Age_Group").isNotNull()).groupBy("Age_Group").agg(F.sum("cents").alias("cents"))
     )
@@ -265,9 +275,13 @@ def loyalty_levels(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
     Non-buyers count with 0 spend. The level ranks spend, not loyalty.
     """
+    return loyalty_levels_from_spend(shopper_cents(customers, orders))
+
+
+def loyalty_levels_from_spend(spend: DataFrame) -> DataFrame:
+    """The loyalty levels from cleaned customer rows with their ``cents``."""
     per_score = reliable_checkpoint(
-        shopper_cents(customers, orders)
-        .groupBy("loyalty_score")
+        spend.groupBy("loyalty_score")
         .agg(F.sum("cents").alias("cents"), F.count(F.lit(1)).alias("rows"))
         .select("loyalty_score", _mean_cents(F.col("cents"), F.col("rows")).alias("order_value"))
     )
@@ -283,10 +297,16 @@ def rating_insights(reviews: DataFrame, orders: DataFrame, customers: DataFrame)
     Each side is aggregated per customer first and the products are summed as
     decimals, so the fan-out (huge for the wholesale account) is never materialised.
     """
-    r = reviews.groupBy("customer_id", "rating").agg(F.count(F.lit(1)).alias("r"))
-    o = orders.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(to_cents("order_value")).alias("s")
+    per_customer = orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(to_cents("order_value")).alias("cents")
     )
+    return rating_insights_from_facts(reviews, per_customer, customers)
+
+
+def rating_insights_from_facts(reviews: DataFrame, facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """The rating insights from per-customer facts (``customer_id``, ``orders``, ``cents``)."""
+    r = reviews.groupBy("customer_id", "rating").agg(F.count(F.lit(1)).alias("r"))
+    o = facts.select("customer_id", F.col("orders").alias("n"), F.col("cents").alias("s"))
     m = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("m"))
     weight = F.col("r").cast("decimal(38,0)") * F.col("m").cast("decimal(38,0)")
     per_rating = (

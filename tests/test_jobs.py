@@ -107,3 +107,30 @@ def test_csv_keeps_digits_times_and_empty_texts(spark, out_dir):
     assert back == {"": "0.000000000001", None: "0.3333333333333333", "x": "1.0E30", "y": "0", "z": "1200"}
     text = "".join(open(os.path.join(path, f)).read() for f in sorted(os.listdir(path)) if f.endswith(".csv"))
     assert text.startswith("name,value,at\n") and text.count("name,value") == 1 and text.count("05.000006") == 5
+
+
+def test_reports_share_the_spend_of_each_customer(spark):
+    people = [(1, "Male", 30.0, "Oslo", 5), (1, "Male", 31.0, "Oslo", 5), (2, "Female", 50.0, "Rome", 7), (None, "Other", 20.0, "Rome", 7), (3, None, None, None, None)]
+    customers = spark.createDataFrame(people, "customer_id long, gender string, age double, city string, loyalty_score int")
+    sold = [(1, "Toys", 10.25), (1, "Toys", 10.25), (None, "Books", 3.0), (9, "Books", 4.0), (2, None, None)]
+    orders = spark.createDataFrame(sold, "customer_id long, product_category string, order_value double")
+    orders = orders.withColumn("order_date", F.lit("2024-05-01 10:00:00").cast("timestamp_ntz"))
+    reviews = spark.createDataFrame([(1, 4.0), (1, 4.0), (2, 3.5), (None, 1.0), (9, None)], "customer_id long, rating double")
+    expected = {
+        "03_customer_demographics_detailed": reports.demographics_detailed(customers, orders),
+        "03_customer_demographics_summary": reports.demographics_summary(customers, orders),
+        "04_customer_loyalty": reports.loyalty_levels(customers, orders),
+        "05_review_rating_insights": reports.rating_insights(reviews, orders, customers),
+    }
+    tables = jobs._cache_tables({"customers": customers, "orders": orders, "reviews": reviews})
+    # The orders are added up per customer before: only the revenue by category reads them again.
+    without_orders = {k: v for k, v in tables.items() if k != "orders"}
+    try:
+        for name, build in jobs.REPORTS:
+            if name in expected:
+                assert sorted(map(str, build(without_orders).collect())) == sorted(map(str, expected[name].collect()))
+            elif name != "02_top_categories":
+                build(without_orders)
+    finally:
+        for df in tables.values():
+            df.unpersist()
